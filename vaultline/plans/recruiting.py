@@ -21,6 +21,7 @@ from vaultline.operators.history import first_per_key, latest, with_validity
 from vaultline.operators.staging import stage
 from vaultline.operators.temporal import milestones, point_in_time_join
 from vaultline.sources.mapping import ColumnMapping, mapping_for
+from vaultline.sources.storage import ensure_checkpoint_dir
 from vaultline.sources.tables import TableSource
 
 MAPPING_TABLE = "staging_config"
@@ -70,7 +71,9 @@ class Recruiting:
     read: Callable[[str], DataFrame]
     strict: bool = True
     hot_key_rows: int | None = None
+    persist: bool = False
     _mappings: dict[str, list[ColumnMapping]] = field(default_factory=dict)
+    _histories: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, **kw) -> Recruiting:
@@ -84,7 +87,12 @@ class Recruiting:
         def read(name: str) -> DataFrame:
             return tables[name] if name in tables else base(name)
 
-        return Recruiting(self.spark, read, self.strict, self.hot_key_rows, dict(self._mappings))
+        return Recruiting(self.spark, read, self.strict, self.hot_key_rows, self.persist, dict(self._mappings))
+
+    def persisted(self) -> Recruiting:
+        """The same models, each history computed once and checkpointed to the
+        shared checkpoint folder, for jobs that derive several models from it."""
+        return Recruiting(self.spark, self.read, self.strict, self.hot_key_rows, True, dict(self._mappings))
 
     # ----- raw and staged -------------------------------------------------
     def raw(self, table: str) -> DataFrame:
@@ -115,8 +123,15 @@ class Recruiting:
 
     def history(self, table: str) -> DataFrame:
         """``stg_<table>_historical``: one row per raw row with a key, with validity."""
+        if table in self._histories:
+            return self._histories[table]
         hist, _ = self.history_with_helpers(table)
-        return hist.select(*self.columns(table), "row_valid_from", "row_valid_to", "row_is_active")
+        out = hist.select(*self.columns(table), "row_valid_from", "row_valid_to", "row_is_active")
+        if self.persist:
+            ensure_checkpoint_dir(self.spark)
+            out = out.checkpoint(eager=True)
+            self._histories[table] = out
+        return out
 
     def latest(self, table: str) -> DataFrame:
         """``stg_<table>_latest``: history rows with an open end."""
