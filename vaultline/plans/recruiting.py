@@ -198,13 +198,9 @@ class Recruiting:
         )
         return first.join(marks, "interview_id")
 
-    def fct_interview(self) -> DataFrame:
-        """Accumulating interview fact, one row per interview id.
-
-        Attributes come from the earliest record; each milestone is the last
-        time its status was seen; candidate and interviewer versions are
-        those valid at the earliest record's creation time.
-        """
+    def fact_with_keys(self) -> DataFrame:
+        """The fact's rows before the final projection, keeping the first
+        record's ``candidate_id``, ``interviewer_id`` and ``first_created_at``."""
         s = self.interview_summary()
         cand = self.history("candidates").select("candidate_id", "offset", "row_valid_from", "row_valid_to")
         emp = self.history("employees").select("employee_id", "offset", "row_valid_from", "row_valid_to")
@@ -212,10 +208,13 @@ class Recruiting:
             s, cand, event_key="candidate_id", history_key="candidate_id", event_time="first_created_at",
             take={"offset": "_cand_offset"},
         )
-        s = point_in_time_join(
+        return point_in_time_join(
             s, emp, event_key="interviewer_id", history_key="employee_id", event_time="first_created_at",
             take={"offset": "_emp_offset"},
         )
+
+    @staticmethod
+    def fact_columns(s: DataFrame) -> DataFrame:
         return s.select(
             F.col("interview_id").alias("id"),
             "candidate_type",
@@ -235,3 +234,12 @@ class Recruiting:
             units_between("started_datetime", "finished_datetime", "minute").alias("interview_duration"),
             units_between("finished_datetime", "feedback_provided_datetime", "minute").alias("feedback_delay"),
         )
+
+    def fct_interview(self) -> DataFrame:
+        """Accumulating interview fact, one row per interview id.
+
+        Attributes come from the earliest record; each milestone is the last
+        time its status was seen; candidate and interviewer versions are
+        those valid at the earliest record's creation time.
+        """
+        return self.fact_columns(self.fact_with_keys())
