@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import candidate, models
 from vaultline.operators.history import as_of, with_validity
-from vaultline.operators.ordered import ordered_scan
+from vaultline.operators.ordered import Asc, ordered_scan
 
 
 def _hist(spark, rows, **kw):
@@ -78,7 +78,7 @@ def test_hot_key_split_matches_brute_force(spark):
             seq += 1
     df = spark.createDataFrame(rows, "k string, t long, seq long")
     df = df.withColumn("ts", F.timestamp_add("MICROSECOND", F.col("t"), F.lit("1970-01-01").cast("timestamp_ntz")))
-    order = [F.col("ts").asc_nulls_last(), F.col("seq").asc()]
+    order = [Asc(F.col("ts"), nulls_last=True), Asc(F.col("seq"))]
     want = _brute_next(rows)
     for threshold in (10, 1_000_000):
         out = ordered_scan(df, "k", order, "ts", carry=["t"], next_row=True, prev_row=True, prefix_max="t",

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.columns import col
-from vaultline.operators.ordered import ordered_scan
+from vaultline.operators.ordered import Asc, ordered_scan
 
 
 def with_validity(
     df: DataFrame,
     key: str,
-    order: list[Column],
+    order: list[Asc],
     time_col: str = "updated_at",
     *,
     hot_key_rows: int | None = None,
@@ -44,7 +44,7 @@ def with_validity(
 def with_previous(
     df: DataFrame,
     key: str,
-    order: list[Column],
+    order: list[Asc],
     time_col: str,
     column: str,
     alias: str | None = None,
@@ -67,7 +67,7 @@ def as_of(history: DataFrame, instant: Column | str, start: str = "row_valid_fro
     return history.where((F.col(start) <= t) & (F.col(end).isNull() | (t < F.col(end))))
 
 
-def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, key: str | list[str], order: list[Column | Asc]) -> DataFrame:
     """Earliest row of each key under ``order``.
 
     Planned as a row number filtered to 1, which Spark turns into a partial
@@ -75,7 +75,7 @@ def first_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> D
     at most one row per input partition to the shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*[o.sort() if isinstance(o, Asc) else o for o in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -14,10 +14,11 @@ preceding rows, under a total order whose first term is a time column:
 2. Rows of hot keys get a time bucket (hour of the time column; NULL times
    last), other rows bucket 0. The window runs on ``(key, bucket)``, so a
    hot key is spread over as many tasks as it has busy hours.
-3. Each bucket's first and last rows go to a small per-bucket table; a
-   second window over that table (one row per bucket) yields the row that
-   follows or precedes each bucket, and it is joined back on
-   ``(key, bucket)``, which is already the partitioning of the big side.
+3. Each bucket's first and last rows are found by one aggregate over the
+   rows of hot keys (combined map-side); a window over that small table
+   (one row per bucket) yields the row that follows or precedes each
+   bucket, and it is joined back on ``(key, bucket)``, which is already
+   the partitioning of the big side.
 
 Which keys count as hot only changes the physical plan, never the result:
 the bucketed path is exact for any key.
@@ -42,10 +43,29 @@ NULL_TIME_BUCKET = 2**62
 
 
 @dataclass(frozen=True)
-class ScanSpec:
-    key: str
-    order: tuple[Column, ...]
-    time_col: str
+class Asc:
+    """One ascending ordering term, with NULLs first or last."""
+
+    expr: Column
+    nulls_last: bool = False
+
+    def sort(self) -> Column:
+        return self.expr.asc_nulls_last() if self.nulls_last else self.expr.asc_nulls_first()
+
+    def key_fields(self) -> list[Column]:
+        marker = self.expr.isNull() if self.nulls_last else self.expr.isNotNull()
+        return [marker, self.expr]
+
+
+def sort_columns(order: list[Asc]) -> list[Column]:
+    """Window ordering of ``order``."""
+    return [a.sort() for a in order]
+
+
+def order_key(order: list[Asc]) -> Column:
+    """A struct whose natural ordering is ``order`` (for ``min_by``/``max_by``)."""
+    fields = [f for a in order for f in a.key_fields()]
+    return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
 
 
 def _hot_key_rows(df: DataFrame, override: int | None) -> int:
@@ -75,7 +95,7 @@ def _hour_bucket(ts: Column) -> Column:
 def ordered_scan(
     df: DataFrame,
     key: str,
-    order: list[Column],
+    order: list[Asc],
     time_col: str,
     *,
     carry: list[str],
@@ -86,37 +106,35 @@ def ordered_scan(
 ) -> DataFrame:
     """Add neighbour values within ``key`` under ``order``.
 
-    ``order`` must be a total order whose first term sorts ``time_col``
-    ascending with NULLs last. Adds ``_next`` (struct of ``carry`` from the
-    following row; NULL for the last row), ``_prev`` (the same for the
-    preceding row) and ``_prefix_max`` (greatest ``prefix_max`` over the
-    rows strictly before). Rows with a NULL key are scanned as one group.
+    ``order`` must be a total order whose first term is ``time_col`` with
+    NULLs last. Adds ``_next`` (struct of ``carry`` from the following row;
+    NULL for the last row), ``_prev`` (the same for the preceding row) and
+    ``_prefix_max`` (greatest ``prefix_max`` over the rows strictly before).
+    Rows with a NULL key are scanned as one group.
     """
     threshold = _hot_key_rows(df, hot_key_rows)
     hot = hot_keys(df, key, threshold)
     ts = F.col(time_col)
-    x = df.join(F.broadcast(hot), on=key, how="left").withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
-    x = x.withColumn("_bucket", F.when(F.col("_hot"), _hour_bucket(ts)).otherwise(F.lit(0)))
-    w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    whole = Window.partitionBy(key, "_bucket")
-    x = x.withColumn("_cur", F.struct(*[F.col(c) for c in carry]))
-    x = x.withColumn("_rn", F.row_number().over(w)).withColumn("_cnt", F.count(F.lit(1)).over(whole))
+    b = df.join(F.broadcast(hot), on=key, how="left").withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+    b = b.withColumn("_bucket", F.when(F.col("_hot"), _hour_bucket(ts)).otherwise(F.lit(0)))
+    b = b.withColumn("_cur", F.struct(*[F.col(c) for c in carry]))
+
+    w = Window.partitionBy(key, "_bucket").orderBy(*sort_columns(order))
+    x = b
     if next_row:
-        x = x.withColumn("_next", F.lead("_cur").over(w))
+        x = x.withColumn("_next", F.lead("_cur").over(w)).withColumn("_last", F.col("_next").isNull())
     if prev_row:
-        x = x.withColumn("_prev", F.lag("_cur").over(w))
+        x = x.withColumn("_prev", F.lag("_cur").over(w)).withColumn("_first", F.col("_prev").isNull())
     if prefix_max:
         x = x.withColumn("_prefix_max", F.max(prefix_max).over(w.rowsBetween(Window.unboundedPreceding, -1)))
 
-    # Per-bucket edges of hot keys only: one row per (key, bucket).
-    edge_rows = x.where(F.col("_hot") & ((F.col("_rn") == 1) | (F.col("_rn") == F.col("_cnt"))))
-    aggs = [
-        F.max(F.when(F.col("_rn") == 1, F.col("_cur"))).alias("_bfirst"),
-        F.max(F.when(F.col("_rn") == F.col("_cnt"), F.col("_cur"))).alias("_blast"),
-    ]
+    # Edges of the buckets of hot keys: one aggregate over hot rows only,
+    # combined map-side, so its shuffle carries one row per bucket and task.
+    okey = order_key(order)
+    aggs = [F.min_by("_cur", okey).alias("_bfirst"), F.max_by("_cur", okey).alias("_blast")]
     if prefix_max:
-        aggs.append(F.max(F.greatest(F.col("_prefix_max"), F.col(prefix_max))).alias("_bmax"))
-    edges = edge_rows.groupBy(key, "_bucket").agg(*aggs)
+        aggs.append(F.max(prefix_max).alias("_bmax"))
+    edges = b.where(F.col("_hot")).groupBy(key, "_bucket").agg(*aggs)
     wb = Window.partitionBy(key).orderBy("_bucket")
     fix_cols = []
     if next_row:
@@ -130,9 +148,10 @@ def ordered_scan(
         fix_cols.append("_bprefix")
     x = x.join(edges.select(key, "_bucket", *fix_cols), on=[key, "_bucket"], how="left")
     if next_row:
-        x = x.withColumn("_next", F.when(F.col("_rn") == F.col("_cnt"), F.col("_bnext")).otherwise(F.col("_next")))
+        x = x.withColumn("_next", F.when(F.col("_last"), F.col("_bnext")).otherwise(F.col("_next")))
     if prev_row:
-        x = x.withColumn("_prev", F.when(F.col("_rn") == 1, F.col("_bprev")).otherwise(F.col("_prev")))
+        x = x.withColumn("_prev", F.when(F.col("_first"), F.col("_bprev")).otherwise(F.col("_prev")))
     if prefix_max:
         x = x.withColumn("_prefix_max", F.greatest(F.col("_prefix_max"), F.col("_bprefix")))
-    return x.drop("_hot", "_bucket", "_cur", "_rn", "_cnt", *fix_cols)
+    drop = ["_hot", "_bucket", "_cur", *fix_cols] + (["_last"] if next_row else []) + (["_first"] if prev_row else [])
+    return x.drop(*drop)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.columns import cast_as, offset_number
 from vaultline.operators.history import with_validity
+from vaultline.operators.ordered import Asc
 from vaultline.sources.mapping import ColumnMapping
 
 log = logging.getLogger(__name__)
@@ -45,15 +46,15 @@ def apply_mapping(
     return raw.select(*cols, *[F.col(k) for k in keep])
 
 
-def version_order(mappings: list[ColumnMapping], time_col: str, offset_col: str, file_col: str | None) -> list[Column]:
+def version_order(mappings: list[ColumnMapping], time_col: str, offset_col: str, file_col: str | None) -> list[Asc]:
     """Total order of versions: time (NULL last), offset as a number, file,
     then every mapped value as raw text (NULL first)."""
-    order = [F.col(time_col).asc_nulls_last(), offset_number(F.col(offset_col)).asc_nulls_first()]
+    order = [Asc(F.col(time_col), nulls_last=True), Asc(offset_number(F.col(offset_col)))]
     if file_col:
-        order.append(F.col(file_col).asc_nulls_first())
+        order.append(Asc(F.col(file_col)))
     for m in mappings:
         name = m.target_column if _is_text(m.data_type) else f"_raw_{m.target_column}"
-        order.append(F.col(name).cast("string").asc_nulls_first())
+        order.append(Asc(F.col(name).cast("string")))
     return order
 
 
@@ -66,7 +67,7 @@ def stage(
     offset_col: str = "offset",
     time_col: str = "updated_at",
     strict: bool = True,
-) -> tuple[DataFrame, list[Column]]:
+) -> tuple[DataFrame, list[Asc]]:
     """Typed rows of a raw log plus the columns its version order needs.
 
     Returns the typed DataFrame (mapped columns, then ``_file`` and the raw

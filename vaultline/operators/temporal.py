@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.columns import open_end
-from vaultline.operators.ordered import ordered_scan
+from vaultline.operators.ordered import Asc, ordered_scan
 
 
 def point_in_time_join(
@@ -100,7 +100,7 @@ def overlapping_pairs(
     )
     if not empty_overlaps:
         rows = rows.where(F.col("_s") < F.col("_e"))
-    order = [F.col("_s").asc_nulls_last(), F.col("_e").asc(), F.col("_off").asc_nulls_first()]
+    order = [Asc(F.col("_s"), nulls_last=True), Asc(F.col("_e")), Asc(F.col("_off"))]
     scanned = ordered_scan(
         rows, "_k", order, "_s", carry=["_s"], next_row=True, prefix_max="_e", hot_key_rows=hot_key_rows
     )
