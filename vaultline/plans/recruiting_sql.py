@@ -191,10 +191,7 @@ def _minutes(a: str, b: str) -> str:
     return f"date_diff('minute', {a}, {b})"
 
 
-FCT_INTERVIEW_SQL = f"""
-WITH iv AS ({STG_INTERVIEWS_HISTORICAL_SQL}),
-raw_first AS (
-  SELECT * FROM (
+RAW_FIRST_INTERVIEW_SQL = """  SELECT * FROM (
     SELECT i.*, ROW_NUMBER() OVER (PARTITION BY id ORDER BY make_timestamp(CAST(_updated_micros AS BIGINT)) ASC NULLS LAST,
         TRY_CAST(_offset AS DECIMAL(38,0)) ASC NULLS FIRST, _file ASC NULLS FIRST, _offset ASC NULLS FIRST,
         id ASC NULLS FIRST, candidate_type ASC NULLS FIRST, candidate_id ASC NULLS FIRST, status ASC NULLS FIRST,
@@ -203,7 +200,17 @@ raw_first AS (
         media_status ASC NULLS FIRST, invite_answer_status ASC NULLS FIRST, _created_micros ASC NULLS FIRST,
         _updated_micros ASC NULLS FIRST) AS rn
     FROM interviews i WHERE id IS NOT NULL) x WHERE rn = 1
-),
+"""
+
+
+def history_sql(table: str, source: str) -> str:
+    """History of ``table`` (candidates only for now) over a source relation."""
+    return STG_CANDIDATES_HISTORICAL_SQL.replace("FROM candidates\n", f"FROM {source}\n")
+
+
+FCT_INTERVIEW_SQL = f"""
+WITH iv AS ({STG_INTERVIEWS_HISTORICAL_SQL}),
+raw_first AS ({RAW_FIRST_INTERVIEW_SQL}),
 agg AS (
   SELECT interview_id, MIN(created_at) AS created_datetime,
     MAX(CASE WHEN upper(status) = 'DRAFT' THEN updated_at END) AS draft_datetime,
