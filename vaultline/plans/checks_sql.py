@@ -262,3 +262,43 @@ SOURCE_FRESHNESS_SQL = _union(
         _fresh("skills", 5760, 11520),
     ]
 )
+
+
+def _nulls(model: str, sql: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{model}' AS model, '{c}' AS column_name, CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) "
+        f"AS failures FROM ({sql}) m"
+        for c in columns
+    )
+
+
+_STAGED = {
+    "candidates": ("candidate_id", R.STG_CANDIDATES_HISTORICAL_SQL, R.STG_CANDIDATES_LATEST_SQL,
+                   ["offset", "candidate_id", "created_at", "updated_at", "row_valid_from"]),
+    "employees": ("employee_id", R.STG_EMPLOYEES_HISTORICAL_SQL, R.STG_EMPLOYEES_LATEST_SQL,
+                  ["offset", "employee_id", "created_at", "updated_at", "is_active"]),
+    "interviews": ("interview_id", R.STG_INTERVIEWS_HISTORICAL_SQL, R.STG_INTERVIEWS_LATEST_SQL,
+                   ["offset", "interview_id", "created_at", "updated_at", "candidate_id"]),
+    "job_functions": ("job_function_id", R.STG_JOB_FUNCTIONS_HISTORICAL_SQL, R.STG_JOB_FUNCTIONS_LATEST_SQL,
+                      ["offset", "job_function_id", "base_name", "is_active"]),
+    "skills": ("skill_id", R.STG_SKILLS_HISTORICAL_SQL, R.STG_SKILLS_LATEST_SQL,
+               ["offset", "skill_id", "is_active", "skill_name"]),
+}
+
+CHECK_NOT_NULL_STAGED_SQL = "\nUNION ALL\n".join(
+    [
+        part
+        for t, (key, hist, latest, cols) in _STAGED.items()
+        for part in (_nulls(f"stg_{t}_historical", hist, cols), _nulls(f"stg_{t}_latest", latest, [key]))
+    ]
+    + [
+        _nulls("dim_candidate", R.DIM_CANDIDATE_SQL, ["id"]),
+        _nulls("dim_employee", R.DIM_EMPLOYEE_SQL, ["id"]),
+        _nulls("dim_job_function", R.DIM_JOB_FUNCTION_SQL, ["id"]),
+        _nulls("dim_primary_skill", R.DIM_PRIMARY_SKILL_SQL, ["id"]),
+        _nulls("fct_interview", R.FCT_INTERVIEW_SQL, ["id"]),
+        _nulls("dim_date", R.DIM_DATE_SQL, ["date"]),
+        _nulls("staging_config", "SELECT * FROM staging_config",
+               ["raw_table_name", "raw_column_name", "target_column_name", "target_data_type", "target_order_num"]),
+    ]
+)
