@@ -40,3 +40,22 @@ def test_model_matches_reference_sql(spark, data_dir, scale, name, sql):
         folder = f"{data_dir}/{scale}"
     r = Recruiting.at(spark, folder, hot_key_rows=50)
     assert_same(_build(r, name), duck(folder), getattr(S, sql), name)
+
+
+def _sql_constants():
+    from vaultline.plans import analytics_sql, checks_sql, snapshots_sql
+
+    out = []
+    for module in (checks_sql, analytics_sql, snapshots_sql):
+        for name in dir(module):
+            if name.endswith("_SQL") and name.isupper() and not name.startswith("INTERVIEW_PREVIOUS"):
+                out.append((name[:-4].lower(), getattr(module, name)))
+    return out
+
+
+@pytest.mark.parametrize("job,sql", _sql_constants(), ids=[n for n, _ in _sql_constants()])
+def test_job_matches_reference_sql(spark, data_dir, job, sql):
+    from vaultline.plans import jobs
+
+    folder = f"{data_dir}/sf0.001"
+    assert_same(getattr(jobs, job)(spark, folder), duck(folder), sql, job)

@@ -201,6 +201,16 @@ class Recruiting:
     def fact_with_keys(self) -> DataFrame:
         """The fact's rows before the final projection, keeping the first
         record's ``candidate_id``, ``interviewer_id`` and ``first_created_at``."""
+        if "_fact" in self._histories:
+            return self._histories["_fact"]
+        out = self._fact_with_keys()
+        if self.persist:
+            ensure_checkpoint_dir(self.spark)
+            out = out.checkpoint(eager=True)
+            self._histories["_fact"] = out
+        return out
+
+    def _fact_with_keys(self) -> DataFrame:
         s = self.interview_summary()
         cand = self.history("candidates").select("candidate_id", "offset", "row_valid_from", "row_valid_to")
         emp = self.history("employees").select("employee_id", "offset", "row_valid_from", "row_valid_to")
