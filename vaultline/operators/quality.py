@@ -204,3 +204,17 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def tagged_union(frames: dict[str, DataFrame], tag: str) -> DataFrame:
     """Concatenate result sets under a literal tag column, keeping duplicates."""
     return union_all([df.select(F.lit(name).alias(tag), *df.columns) for name, df in frames.items()])
+
+
+def expected_rows_diff(actual: DataFrame, expected: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that differ between two tables on ``columns``, as multisets.
+
+    ``side`` is ``unexpected`` for each copy in ``actual`` beyond its count
+    in ``expected`` and ``missing`` for the reverse; NULL equals NULL.
+    Planned as set differences (aggregations), so no row pairs are formed.
+    """
+    a = actual.select(*columns)
+    e = expected.select(*columns)
+    return a.exceptAll(e).select(F.lit("unexpected").alias("side"), *columns).unionByName(
+        e.exceptAll(a).select(F.lit("missing").alias("side"), *columns)
+    )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from vaultline.functions.columns import from_epoch_micros, load_time_of_file, micros_between, units_between
 from vaultline.operators.history import as_of, first_per_key, text_order, with_previous
 from vaultline.operators.quality import union_all
-from vaultline.operators.temporal import point_in_time_join
+from vaultline.operators import quality as Q
+from vaultline.operators.temporal import point_in_time_join as point_in_time_join_op
 from vaultline.plans.recruiting import ENTITIES, Recruiting
 from vaultline.sources.mapping import mapping_table
 from vaultline.sources.storage import ensure_checkpoint_dir
@@ -213,7 +214,7 @@ def interview_versions_with_interviewer(r: Recruiting) -> DataFrame:
     ev = iv.select(
         F.col("offset").cast("long").alias("interview_offset"), "interview_id", "interviewer_id", "updated_at"
     )
-    j = point_in_time_join(
+    j = point_in_time_join_op(
         ev, emp, event_key="interviewer_id", history_key="employee_id", event_time="updated_at",
         take={"offset": "_emp_offset"},
     )
@@ -387,3 +388,53 @@ def staging_column_mapping(r: Recruiting) -> DataFrame:
     repeated position or a repeated target column within a table."""
     return mapping_table(r.config())
 
+
+
+# ----- operator-level jobs ----------------------------------------------------
+def scd2_history(r: Recruiting) -> DataFrame:
+    """Validity intervals of every version of every entity of the five logs."""
+    frames = []
+    for t in RAW_TABLES:
+        h = r.history(t)
+        frames.append(
+            h.select(
+                F.lit(t).alias("table_name"), F.col(ENTITIES[t].key).alias("entity_key"), "offset",
+                "row_valid_from", "row_valid_to", "row_is_active",
+            )
+        )
+    return union_all(frames)
+
+
+def point_in_time_join(r: Recruiting) -> DataFrame:
+    """Every interview version with the candidate version valid at its update time."""
+    iv, _ = r.staged("interviews")
+    cand = r.history("candidates").select("candidate_id", "offset", "row_valid_from", "row_valid_to")
+    ev = iv.select(F.col("offset").cast("long").alias("interview_offset"), "interview_id", "candidate_id", "updated_at")
+    j = point_in_time_join_op(
+        ev, cand, event_key="candidate_id", history_key="candidate_id", event_time="updated_at",
+        take={"offset": "_cand_offset"},
+    )
+    return j.select(
+        "interview_offset", "interview_id", "candidate_id", "updated_at",
+        F.col("_cand_offset").cast("long").alias("candidate_offset"),
+    )
+
+
+def expected_rows_diff(r: Recruiting) -> DataFrame:
+    """Reconcile current candidates from the history with the newest raw row per candidate.
+
+    The expected side takes, per candidate, the raw row with the newest
+    update time (NULL lowest), then the greatest offset and file; the actual
+    side is the latest table. They differ where a version lacks an update
+    time, which leaves two current rows in the history.
+    """
+    cols = ["offset", "candidate_id", "primary_skill_id", "staffing_status", "english_level", "job_function_id"]
+    raw = r.raw("candidates").where(F.col("candidate_id").isNotNull())
+    order = [
+        F.col("_updated_micros").cast("decimal(38,0)").desc_nulls_last(),
+        F.col("_offset").cast("decimal(38,0)").desc_nulls_last(),
+        F.col("_file").desc_nulls_last(),
+        *text_order([c for c in raw.columns if c not in ("_updated_micros", "_offset", "_file")], descending=True),
+    ]
+    newest = first_per_key(raw, "candidate_id", order).select(F.col("_offset").alias("offset"), *cols[1:])
+    return Q.expected_rows_diff(r.latest("candidates"), newest, cols)

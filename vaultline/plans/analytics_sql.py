@@ -210,3 +210,40 @@ STAGING_COLUMN_MAPPING_SQL = """
 SELECT upper(trim(raw_table_name)) AS table_name, CAST(target_order_num AS INTEGER) AS position, raw_column_name,
        target_column_name, target_data_type
 FROM staging_config"""
+
+SCD2_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {key} AS entity_key, \"offset\", row_valid_from, row_valid_to, row_is_active "
+    f"FROM ({sql}) h"
+    for t, key, sql in (
+        ("candidates", "candidate_id", R.STG_CANDIDATES_HISTORICAL_SQL),
+        ("employees", "employee_id", R.STG_EMPLOYEES_HISTORICAL_SQL),
+        ("interviews", "interview_id", R.STG_INTERVIEWS_HISTORICAL_SQL),
+        ("job_functions", "job_function_id", R.STG_JOB_FUNCTIONS_HISTORICAL_SQL),
+        ("skills", "skill_id", R.STG_SKILLS_HISTORICAL_SQL),
+    )
+)
+
+POINT_IN_TIME_JOIN_SQL = f"""
+SELECT CAST(i._offset AS BIGINT) AS interview_offset, i.id AS interview_id, i.candidate_id,
+       {_TS.format('i._updated_micros')} AS updated_at, CAST(c."offset" AS BIGINT) AS candidate_offset
+FROM interviews i
+LEFT JOIN ({R.STG_CANDIDATES_HISTORICAL_SQL}) c
+  ON c.candidate_id = i.candidate_id AND c.row_valid_from <= {_TS.format('i._updated_micros')}
+ AND (c.row_valid_to IS NULL OR {_TS.format('i._updated_micros')} < c.row_valid_to)
+WHERE i.id IS NOT NULL"""
+
+_NEWEST_PER_CANDIDATE = f"""
+SELECT _offset AS "offset", candidate_id, primary_skill_id, staffing_status, english_level, job_function_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY candidate_id ORDER BY TRY_CAST(_updated_micros AS DECIMAL(38,0)) DESC NULLS LAST,
+      TRY_CAST(_offset AS DECIMAL(38,0)) DESC NULLS LAST, _file DESC NULLS LAST,
+      {', '.join(f'{c} DESC NULLS LAST' for c in ['candidate_id', 'primary_skill_id', 'staffing_status', 'english_level',
+                                                    'job_function_id', '_created_micros'])}) AS rn
+  FROM candidates WHERE candidate_id IS NOT NULL
+) x WHERE rn = 1"""
+
+EXPECTED_ROWS_DIFF_SQL = f"""
+WITH actual AS (SELECT {_CANDIDATE_COLUMNS} FROM ({R.STG_CANDIDATES_LATEST_SQL}) h),
+expected AS ({_NEWEST_PER_CANDIDATE})
+SELECT 'unexpected' AS side, * FROM (SELECT * FROM actual EXCEPT ALL SELECT * FROM expected) a
+UNION ALL
+SELECT 'missing', * FROM (SELECT * FROM expected EXCEPT ALL SELECT * FROM actual) m"""

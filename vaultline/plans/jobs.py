@@ -263,6 +263,18 @@ def dedup_by_offset(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.dedup_by_offset(models(spark, source_dir))
 
 
+def scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.scd2_history(models(spark, source_dir))
+
+
+def point_in_time_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.point_in_time_join(models(spark, source_dir))
+
+
+def expected_rows_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.expected_rows_diff(models(spark, source_dir))
+
+
 # ----- loads and snapshots ---------------------------------------------------
 def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return TableSource(spark, source_dir).table(LANDING_TABLE)

@@ -70,3 +70,18 @@ def mapping_for(config: DataFrame, table: str) -> list[ColumnMapping]:
         .collect()
     )
     return [ColumnMapping(r[0], r[1], r[2], r[3]) for r in rows]
+
+
+MAPPING_SCHEMA = (
+    "raw_table_name string, raw_column_name string, target_column_name string, target_data_type string, "
+    "target_order_num decimal(10,0)"
+)
+
+
+def load_mapping_csv(spark, path: str) -> DataFrame:
+    """Load the column mapping from CSV with its declared column types.
+
+    The file has a header; any row that does not fit the declared types
+    fails the load.
+    """
+    return spark.read.schema(MAPPING_SCHEMA).option("header", "true").option("mode", "FAILFAST").csv(path)
