@@ -3,7 +3,7 @@
 Each ``check_*`` function returns the violations of one family of declared
 checks; ``quality_report`` runs the whole suite and grades every
 declaration pass, warn or error. The declarations live in one place
-(``row_checks`` and the tables below) so that the violation jobs and the
+(``history_row_checks``, ``latest_row_checks`` and the tables below) so that the violation jobs and the
 report cannot drift apart.
 """
 
