@@ -296,6 +296,10 @@ def snap_interviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.snap_interviews(models(spark, source_dir), new_run_dir(spark, "snapshots"))
 
 
+def rebuild_snap_interviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _table(spark, "snap_interviews", S.rebuild_snap_interviews(models(spark, source_dir)))
+
+
 def snapshot_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.snapshot_candidates(models(spark, source_dir), new_run_dir(spark, "snapshots"))
 

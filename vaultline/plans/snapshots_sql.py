@@ -60,3 +60,5 @@ SNAPSHOT_CANDIDATES_SQL = _closed_form(
     _CANDIDATE_BEST,
     'candidate_id, _offset AS "offset", primary_skill_id, staffing_status, english_level, job_function_id',
 )
+
+REBUILD_SNAP_INTERVIEWS_SQL = SNAP_INTERVIEWS_SQL
