@@ -303,8 +303,9 @@ def check_latest_duplicates(r: Recruiting) -> DataFrame:
 
 
 def check_status_transitions(r: Recruiting) -> DataFrame:
-    hist, order = r.history_with_helpers("interviews")
-    prev = with_previous(hist, "interview_id", order, "updated_at", "status", hot_key_rows=r.hot_key_rows)
+    # The previous version needs the version order only, not the validity window.
+    typed, order = r.staged("interviews")
+    prev = with_previous(typed, "interview_id", order, "updated_at", "status", hot_key_rows=r.hot_key_rows)
     p, s = F.col("previous_status"), F.col("status")
     bad = ((p == "COMPLETED") & s.isin("DRAFT", "REQUESTED", "SCHEDULED", "IN_PROGRESS")) | (
         (p == "CANCELLED") & (s != "CANCELLED")

@@ -21,7 +21,7 @@ from vaultline.operators.history import first_per_key, latest, with_validity
 from vaultline.operators.staging import stage
 from vaultline.operators.temporal import milestones, point_in_time_join
 from vaultline.sources.mapping import ColumnMapping, mapping_for
-from vaultline.sources.storage import ensure_checkpoint_dir
+from vaultline.sources.storage import materialize
 from vaultline.sources.tables import TableSource
 
 MAPPING_TABLE = "staging_config"
@@ -90,8 +90,11 @@ class Recruiting:
         return Recruiting(self.spark, read, self.strict, self.hot_key_rows, self.persist, dict(self._mappings))
 
     def persisted(self) -> Recruiting:
-        """The same models, each history computed once and checkpointed to the
-        shared checkpoint folder, for jobs that derive several models from it."""
+        """The same models, each history (and the fact) computed once and
+        written to the shared checkpoint folder, for jobs that derive several
+        models from it."""
+        if self.persist:
+            return self
         return Recruiting(self.spark, self.read, self.strict, self.hot_key_rows, True, dict(self._mappings))
 
     # ----- raw and staged -------------------------------------------------
@@ -128,8 +131,7 @@ class Recruiting:
         hist, _ = self.history_with_helpers(table)
         out = hist.select(*self.columns(table), "row_valid_from", "row_valid_to", "row_is_active")
         if self.persist:
-            ensure_checkpoint_dir(self.spark)
-            out = out.checkpoint(eager=True)
+            out = materialize(out, "models")
             self._histories[table] = out
         return out
 
@@ -205,8 +207,7 @@ class Recruiting:
             return self._histories["_fact"]
         out = self._fact_with_keys()
         if self.persist:
-            ensure_checkpoint_dir(self.spark)
-            out = out.checkpoint(eager=True)
+            out = materialize(out, "models")
             self._histories["_fact"] = out
         return out
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -64,3 +64,12 @@ def list_children(spark: SparkSession, path: str, dirs: bool = True) -> list[str
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` committed (``_SUCCESS`` present)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and
+    read it back, cutting the lineage. Unlike an eager RDD checkpoint, the
+    plan runs once and the copy is columnar."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
