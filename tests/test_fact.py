@@ -86,3 +86,32 @@ def test_first_record_gives_attributes_and_least_creation_time(spark):
     assert f["status"] == "DRAFT" and f["location"] == "ZOOM"
     assert f["created_datetime"] == dt.datetime(2023, 12, 30) and f["created_date"] == dt.date(2023, 12, 30)
     assert f["is_logged"] is True and f["is_media_available"] is False
+
+
+def test_sorted_as_of_join_equals_equi_join(spark):
+    import random
+
+    from vaultline.operators.temporal import point_in_time_join, point_in_time_join_sorted
+
+    rnd = random.Random(3)
+    emps, ivs = [], []
+    for k in range(6):
+        t = dt.datetime(2024, 1, 1)
+        for i in range(60 if k == 0 else 4):
+            t += dt.timedelta(hours=rnd.choice([0, 1, 5]))
+            emps.append(employee(f"{k}{i:03d}", f"e{k}", t.isoformat(sep=" ")))
+    emps.append(employee("9999", "e1", None))
+    for i in range(300):
+        when = dt.datetime(2023, 12, 31) + dt.timedelta(hours=rnd.randint(0, 400))
+        ivs.append(interview(i, f"i{i}", "DRAFT", when.isoformat(sep=" "), emp=rnd.choice(["e0", "e0", "e1", "zz", None])))
+    ivs.append(interview(999, "i999", "DRAFT", None))
+    r = models(spark, interviews=ivs, employees=emps)
+    iv, _ = r.staged("interviews")
+    ev = iv.select("offset", "interviewer_id", "updated_at")
+    h = r.history("employees")
+    args = dict(event_key="interviewer_id", history_key="employee_id", event_time="updated_at", take={"offset": "v"})
+    want = sorted(tuple(repr(x) for x in row) for row in point_in_time_join(ev, h, **args).collect())
+    for hot in (5, 10**9):
+        got = point_in_time_join_sorted(ev, h, hot_key_rows=hot, **args).select("offset", "interviewer_id", "updated_at", "v")
+        assert sorted(tuple(repr(x) for x in row) for row in got.collect()) == want
+

@@ -120,3 +120,56 @@ def overlapping_pairs(
     return a.join(b, cond, "inner").select(
         F.col("a._k").alias(key), F.col("a._off").alias("offset_a"), F.col("b._off").alias("offset_b")
     )
+
+
+def point_in_time_join_sorted(
+    events: DataFrame,
+    history: DataFrame,
+    *,
+    event_key: str,
+    history_key: str,
+    event_time: str,
+    take: dict[str, str],
+    start: str = "row_valid_from",
+    end: str = "row_valid_to",
+    hot_key_rows: int | None = None,
+) -> DataFrame:
+    """Left point-in-time join as one ordered pass per key, no row pairs.
+
+    Versions and events of a key are merged into one stream ordered by
+    time (versions first at equal times); each event takes the latest
+    version that started at or before it (by start, then end, an open end
+    last) and keeps it if the event falls before that version's end. This
+    equals ``point_in_time_join`` when the versions of a key do not
+    overlap, as in histories built by ``with_validity``; the stream is
+    scanned with ``ordered_scan``, so hot keys are split across tasks and
+    the cost is one sort, whatever the number of events and versions.
+    """
+    payload = F.struct(
+        F.col(start).alias("s"),
+        open_end(F.col(end)).alias("e"),
+        *[F.col(src).alias(dst) for src, dst in take.items()],
+    )
+    event_row = F.struct(*[F.col(c) for c in events.columns])
+    versions = history.where(F.col(start).isNotNull() & F.col(history_key).isNotNull()).select(
+        F.col(history_key).alias("_pk"), F.col(start).alias("_t"), F.lit(0).alias("_kind"), payload.alias("_v"),
+    )
+    versions = versions.withColumn("_row", F.lit(None).cast(events.select(event_row.alias("r")).schema["r"].dataType))
+    probe_ok = F.col(event_key).isNotNull() & F.col(event_time).isNotNull()
+    probes = events.where(probe_ok).select(
+        F.col(event_key).alias("_pk"), F.col(event_time).alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(versions.schema["_v"].dataType).alias("_v"), event_row.alias("_row"),
+    )
+    # Ordered by time; at equal times versions come before events.
+    order = [Asc(F.col("_t"), nulls_last=True), Asc(F.col("_kind"))]
+    scanned = ordered_scan(
+        versions.unionByName(probes), "_pk", order, "_t", carry=["_t"], prefix_max="_v", hot_key_rows=hot_key_rows
+    )
+    v = F.col("_prefix_max")
+    matched = scanned.where(F.col("_kind") == 1).select(
+        "_row.*", *[F.when(F.col("_t") < v["e"], v[dst]).alias(dst) for dst in take.values()]
+    )
+    unmatched = events.where(~F.coalesce(probe_ok, F.lit(False))).select(
+        "*", *[F.lit(None).cast(history.schema[src].dataType).alias(dst) for src, dst in take.items()]
+    )
+    return matched.unionByName(unmatched)

@@ -15,7 +15,7 @@ from vaultline.functions.columns import from_epoch_micros, load_time_of_file, mi
 from vaultline.operators.history import as_of, first_per_key, text_order, with_previous
 from vaultline.operators.quality import union_all
 from vaultline.operators import quality as Q
-from vaultline.operators.temporal import point_in_time_join as point_in_time_join_op
+from vaultline.operators.temporal import point_in_time_join_sorted
 from vaultline.plans.recruiting import ENTITIES, Recruiting
 from vaultline.sources.mapping import mapping_table
 from vaultline.sources.storage import ensure_checkpoint_dir
@@ -214,9 +214,11 @@ def interview_versions_with_interviewer(r: Recruiting) -> DataFrame:
     ev = iv.select(
         F.col("offset").cast("long").alias("interview_offset"), "interview_id", "interviewer_id", "updated_at"
     )
-    j = point_in_time_join_op(
+    # Every interview version is an event, and one interviewer can carry a
+    # large share of them: the sorted form splits such keys across tasks.
+    j = point_in_time_join_sorted(
         ev, emp, event_key="interviewer_id", history_key="employee_id", event_time="updated_at",
-        take={"offset": "_emp_offset"},
+        take={"offset": "_emp_offset"}, hot_key_rows=r.hot_key_rows,
     )
     return j.select(
         "interview_offset", "interview_id", "interviewer_id", "updated_at",
@@ -410,9 +412,9 @@ def point_in_time_join(r: Recruiting) -> DataFrame:
     iv, _ = r.staged("interviews")
     cand = r.history("candidates").select("candidate_id", "offset", "row_valid_from", "row_valid_to")
     ev = iv.select(F.col("offset").cast("long").alias("interview_offset"), "interview_id", "candidate_id", "updated_at")
-    j = point_in_time_join_op(
+    j = point_in_time_join_sorted(
         ev, cand, event_key="candidate_id", history_key="candidate_id", event_time="updated_at",
-        take={"offset": "_cand_offset"},
+        take={"offset": "_cand_offset"}, hot_key_rows=r.hot_key_rows,
     )
     return j.select(
         "interview_offset", "interview_id", "candidate_id", "updated_at",
