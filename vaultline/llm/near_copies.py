@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -32,8 +32,8 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 75
 #: Hashed counters for shingle frequencies: one table of fixed size.
 COUNTERS = 1 << 20
-#: 64-bit words in a set's bitmap.
-BITMAP_LONGS = 16
+#: Bits in a set's bitmap for each of its shingles, at least.
+BITS_PER_SHINGLE = 2
 
 #: Odd multiplier whose powers weigh the words of a shingle by place.
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -63,6 +63,14 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxh3_64_intdigest(shingles.tobytes())).view(np.int64)))
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Parity of the shingles hashed to each bit, in 64-bit words. The width,
+    a power of two, follows the size band of the set."""
+    width = max(64, 1 << (BITS_PER_SHINGLE * len(shingles) - 1).bit_length())
+    bits = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & (width - 1), minlength=width)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
 def _texts(batch: pa.RecordBatch) -> list:
     return [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
 
@@ -111,8 +119,7 @@ def _described_sets(docs: DataFrame, id_type: str) -> DataFrame:
                 least = -(-n * LINK_PERCENT // 100)
                 order = np.lexsort((s, rarity[(s % np.uint64(COUNTERS)).astype(np.int64)]))
                 prefixes.append(s[order[: n - least + 1]].view(np.int64) if n else s.view(np.int64))
-                bits = np.bincount((s >> np.uint64(40)).astype(np.int64) % (64 * BITMAP_LONGS), minlength=64 * BITMAP_LONGS)
-                bitmaps.append(np.packbits((bits & 1).astype(np.uint8)).view(np.int64))
+                bitmaps.append(_bitmap(s) if n else s.view(np.int64))
             arrays = [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
             arrays += [pa.array(x, pa.list_(pa.int64())) for x in (prefixes, bitmaps)]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "text_key", "n_shingles", "set_id", "prefix", "bitmap"])
@@ -135,18 +142,31 @@ def _shingle_arrays(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(arrays, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
+def _differing_bits(x: Column, y: Column) -> Column:
+    """Bits in which two bitmaps differ; each takes a shingle that only one
+    set has. A wider bitmap is folded once, enough for sizes that fit."""
+
+    def xor(u: Column, v: Column) -> Column:
+        return F.zip_with(u, v, lambda p, q: p.bitwiseXOR(q))
+
+    def folded(wide: Column, other: Column) -> Column:
+        half = (F.size(wide) / 2).cast("int")
+        return F.when(F.size(wide) > F.size(other), xor(F.slice(wide, 1, half), F.slice(wide, half + 1, half))).otherwise(wide)
+
+    return F.aggregate(xor(folded(x, y), folded(y, x)), F.lit(0), lambda n, bits: n + F.bit_count(bits))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of set ids that reach the similarity."""
     facts = sets.select("set_id", "n_shingles", "bitmap", "text_key")
     side = lambda p: facts.select(*[F.col(c).alias(f"{p}_{c}") for c in facts.columns])
     joined = pairs.join(side("a"), F.col("a") == F.col("a_set_id")).join(side("b"), F.col("b") == F.col("b_set_id"))
-    differing = F.aggregate(
-        F.zip_with("a_bitmap", "b_bitmap", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
-    )
+    differing = _differing_bits(F.col("a_bitmap"), F.col("b_bitmap"))
     total = F.col("a_n_shingles") + F.col("b_n_shingles")
     # |A and B| is at most (|A| + |B| - differing bits) / 2, and links need 100 i >= p (|A| + |B| - i).
     close = materialize(
-        joined.where((100 + LINK_PERCENT) * (total - differing) >= 2 * LINK_PERCENT * total)
+        joined.where(_sizes_fit(F.col("a_n_shingles"), F.col("b_n_shingles")))
+        .where((100 + LINK_PERCENT) * (total - differing) >= 2 * LINK_PERCENT * total)
         .select("a", "b", "a_n_shingles", "b_n_shingles", "a_text_key", "b_text_key"),
         "close-pairs",
     )
@@ -162,7 +182,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(both.where(100 * common >= LINK_PERCENT * (total - common)).select("a", "b"), "links")
 
 
-def _sizes_fit(x, y):
+def _sizes_fit(x: Column, y: Column) -> Column:
     """Whether sets of these sizes can reach the similarity at all."""
     return 100 * F.least(x, y) >= LINK_PERCENT * F.greatest(x, y)
 
