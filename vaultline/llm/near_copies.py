@@ -8,8 +8,8 @@ reaches a threshold. The join is exact:
   first), so only sets that meet there are compared;
 * sizes must lie in neighbouring bands, and a bitmap of hashed shingles
   bounds the overlap from above before the sorted arrays are intersected;
-* within a shingle's group, sets are first compared with two members chosen
-  as pivots; pairs already connected through them need no comparison.
+* within a shingle's group, sets are first compared with a typical member and
+  a few drawn ones; pairs already connected through them need no comparison.
 """
 
 from __future__ import annotations
@@ -30,8 +30,12 @@ from vaultline.sources.storage import materialize
 SHINGLE_WORDS = 5
 #: Similarity from which two documents are linked, in hundredths.
 LINK_PERCENT = 75
+#: Times that further pivots are drawn before the rest is compared in full.
+PIVOT_ROUNDS = 1
 #: Hashed counters for shingle frequencies: one table of fixed size.
 COUNTERS = 1 << 20
+#: Counters sent and added together.
+COUNTER_BLOCK = 1 << 12
 #: Bits in a set's bitmap for each of its shingles, at least.
 BITS_PER_SHINGLE = 2
 
@@ -80,17 +84,25 @@ def _frequency_classes(docs: DataFrame) -> np.ndarray:
     above the mean, in powers of two. Counted over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for text in _texts(batch):
-                slots = (shingle_set(text) % np.uint64(COUNTERS)).astype(np.int64)
-                np.add.at(counts, slots, 1)
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(counts[some])], names=["slot", "n"])
+                counts[(shingle_set(text) % np.uint64(COUNTERS)).astype(np.int64)] += 1  # at most once a text
+        rows = counts.reshape(-1, COUNTER_BLOCK)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows])], names=["block", "counts"])
 
-    totals = materialize(
-        docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")), "shingle-counts"
-    )
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                own = sums.setdefault(block, np.zeros(COUNTER_BLOCK, np.int64))
+                own += np.frombuffer(counts, np.uint32)
+        for block, own in sums.items():
+            slots = np.arange(COUNTER_BLOCK, dtype=np.int32) + np.int32(block * COUNTER_BLOCK)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(own)], names=["slot", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "block int, counts binary")
+    totals = materialize(counted.repartition("block").mapInArrow(add, "slot int, n long"), "shingle-counts")
     mean = (totals.agg(F.sum("n")).first()[0] or 0) / COUNTERS
     often = totals.where(F.col("n") > 2 * mean).toPandas()  # at most half of the counters
     classes = np.zeros(COUNTERS, np.uint8)
@@ -187,6 +199,27 @@ def _sizes_fit(x: Column, y: Column) -> Column:
     return 100 * F.least(x, y) >= LINK_PERCENT * F.greatest(x, y)
 
 
+def _unsettled(entries: DataFrame, found: DataFrame) -> DataFrame:
+    """Entries of shingles whose sets are not all connected yet, with the
+    sets' components ``c``. Two sets alone have been compared already."""
+    placed = entries.drop("c").join(found, F.col("set_id") == F.col("node"), "left").select(
+        "key", "set_id", "n", "rest", F.coalesce("component", "set_id").alias("c")
+    )
+    placed = materialize(placed, "placed-shingles")
+    keys = placed.groupBy("key").agg(F.min("c").alias("c0"), F.max("c").alias("c1"), F.count("*").alias("m")).where("c0 < c1 and m > 2")
+    return materialize(placed.join(keys.select("key"), "key", "left_semi"), "open-shingles")
+
+
+def _candidates(entries: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of unconnected sets that meet in a shingle and can be linked: at
+    the first shingle they share, as many must be left in both as a link
+    needs in common."""
+    x, y = entries.alias("x"), others.alias("y")
+    enough = (100 + LINK_PERCENT) * F.least("x.rest", "y.rest") >= LINK_PERCENT * (F.col("x.n") + F.col("y.n"))
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.c") != F.col("y.c")) & enough)
+    return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """Group documents linked, directly or through others, by similar texts.
 
@@ -207,34 +240,29 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         ).select("set_id", "n_shingles", "s.*"),
         "distinct-sets",
     )
-    entries = sets.select(F.explode("prefix").alias("key"), "set_id", F.col("n_shingles").alias("n"))
-    pivots = entries.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    # `rest`: how many of the set's shingles stand at or after the key in the common order.
+    entries = sets.select("set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("at", "key")).select(
+        "key", "set_id", "n", (F.col("n") - F.col("at")).alias("rest"))
+    # The set with the smallest share of rarer shingles is the most typical of those that meet.
+    typical = F.max(F.struct((F.col("rest") / F.col("n")).cast("float").alias("share"), "set_id"))["set_id"]
+    pivots = entries.groupBy("key").agg(typical.alias("pivot"), F.count("*").alias("m")).where("m > 1").drop("m")
     shared = materialize(entries.join(pivots, "key"), "shared-shingles")
-    pairs = (
-        shared.select(F.explode(F.array("low", "high")).alias("p"), F.col("set_id").alias("s"))
-        .where("p <> s")
-        .select(F.least("p", "s").alias("a"), F.greatest("p", "s").alias("b"))
-        .distinct()
-    )
+    met = shared.where("pivot <> set_id")
+    pairs = met.select(F.least("pivot", "set_id").alias("a"), F.greatest("pivot", "set_id").alias("b")).distinct()
     links = _linked(pairs, sets, docs)
+    unsettled = shared.drop("pivot")
+    for i in range(PIVOT_ROUNDS):
+        found = materialize(connected_components(links), "components")
+        unsettled = _unsettled(unsettled, found)
+        drawn = F.xxhash64("set_id", F.lit(i))
+        ends = [f(F.struct("set_id", "n", "rest", "c"), drawn) for f in (F.min_by, F.max_by)]
+        pivots = unsettled.groupBy("key").agg(F.array(*ends).alias("p")).select("key", F.inline("p"))
+        links = links.unionAll(_linked(_candidates(unsettled, pivots), sets, docs))
+    # What pivots have not connected is compared in full.
     found = materialize(connected_components(links), "components")
-
-    # Shingles whose sets are not yet all connected: compare the unconnected ones with each other.
-    placed = shared.join(found, shared["set_id"] == found["node"], "left").select(
-        "key", "set_id", "n", F.coalesce("component", "set_id").alias("c")
-    )
-    placed = materialize(placed, "placed-shingles")
-    open_keys = placed.groupBy("key").agg(F.min("c").alias("c0"), F.max("c").alias("c1"), F.count("*").alias("m")).where("c0 < c1 and m > 2")
-    rest = materialize(placed.join(open_keys.select("key"), "key", "left_semi"), "open-shingles")
-    x, y = rest.alias("x"), rest.alias("y")
-    apart = (
-        x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.c") != F.col("y.c")))
-        .where(_sizes_fit(F.col("x.n"), F.col("y.n")))
-        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-        .distinct()
-    )
-    more = _linked(apart, sets, docs)
-    found = connected_components(links.unionAll(more))
+    unsettled = _unsettled(unsettled, found)
+    links = links.unionAll(_linked(_candidates(unsettled, unsettled), sets, docs))
+    found = connected_components(links)
 
     grouped = described.drop("prefix", "bitmap").join(found, described["set_id"] == found["node"], "left").withColumn(
         "c", F.coalesce("component", "set_id")
