@@ -89,3 +89,16 @@ def test_calendar(spark):
     sunday = cal[dt.date(2024, 1, 7)]
     assert sunday["day_of_week"] == 0 and sunday["is_weekend"] and not sunday["is_holiday"]
     assert cal[dt.date(2024, 1, 6)]["is_weekend"] and not cal[dt.date(2024, 1, 5)]["is_weekend"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_micros_between_ignores_clock_changes(spark, zone):
+    from vaultline.functions.columns import micros_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.sql("select timestamp_ntz'2024-03-10 02:30:00' a, timestamp_ntz'2024-03-10 04:00:00.000001' b")
+        assert tuple(df.select(micros_between("a", "b"), micros_between("b", "a")).first()) == (5_400_000_001, -5_400_000_001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

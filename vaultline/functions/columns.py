@@ -134,5 +134,16 @@ def open_end(c: Column | str) -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Exact signed microseconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end))
+    """Exact signed microseconds from ``start`` to ``end``.
+
+    Both are zoneless. Built from whole days and the time of day, so a
+    session zone's clock changes between them do not count.
+    """
+    a, b = col(start), col(end)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("long")
+    return days * 86_400_000_000 + _micros_of_day(b) - _micros_of_day(a)
+
+
+def _micros_of_day(c: Column) -> Column:
+    seconds = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")  # with its fraction
+    return (F.hour(c) * 60 + F.minute(c)).cast("long") * 60_000_000 + seconds

@@ -9,8 +9,7 @@ would sort that share in a single task.
 preceding row of the same key and optionally a running maximum over the
 preceding rows, under a total order whose first term is a time column:
 
-1. Hot keys are found from a small sample (a bounded number of them is
-   broadcast; see ``hot_keys``).
+1. Hot keys are found by counting the rows of every key (see ``hot_keys``).
 2. Rows of hot keys get a time bucket (hour of the time column; NULL times
    last), other rows bucket 0. The window runs on ``(key, bucket)``, so a
    hot key is spread over as many tasks as it has busy hours.
@@ -35,10 +34,6 @@ from pyspark.sql import functions as F
 # overrides it so that a cluster can tune it to executor memory.
 HOT_KEY_ROWS_CONF = "vaultline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-SAMPLE_FRACTION = 0.01
-# At most this many keys are treated as hot; it bounds the broadcast. Keys
-# left out are each smaller than the last one kept, so each fits one task.
-MAX_HOT_KEYS = 10_000
 NULL_TIME_BUCKET = 2**62
 
 
@@ -74,17 +69,15 @@ def _hot_key_rows(df: DataFrame, override: int | None) -> int:
     return int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, fraction: float = SAMPLE_FRACTION) -> DataFrame:
-    """Keys estimated, from a sample, to hold at least ``min_rows`` rows.
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """All keys with at least ``min_rows`` rows.
 
-    At most ``MAX_HOT_KEYS`` keys (the most frequent ones) are returned, so
-    the result can be broadcast whatever the size of ``df``.
+    Keys are counted exactly, so every use of the list in a plan sees the
+    same keys. A table of R rows has at most ``R / min_rows`` of them, a
+    millionth of its rows by default, which bounds the list's size.
     """
-    fraction = min(1.0, max(fraction, 1.0 / max(min_rows, 1)))
-    needed = max(1, int(min_rows * fraction * 0.5))
-    sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=7)
-    counted = sampled.groupBy(key).count().where(F.col("count") >= needed)
-    return counted.orderBy(F.desc("count"), F.asc(key)).limit(MAX_HOT_KEYS).select(key, F.lit(True).alias("_hot"))
+    counted = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    return counted.where(F.col("count") >= min_rows).select(key, F.lit(True).alias("_hot"))
 
 
 def _hour_bucket(ts: Column) -> Column:

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.functions.columns import micros_between
+
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -181,7 +183,7 @@ def freshness(
     """
     newest = df.agg(F.max(loaded_at).alias("max_loaded_at"))
     t = F.lit(as_of).cast("timestamp_ntz")
-    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), t)
+    age = micros_between("max_loaded_at", t)
     hour = 3_600_000_000
     status = (
         F.when(F.col("max_loaded_at").isNull() | (age > F.lit(error_after_hours * hour)), F.lit(ERROR))

@@ -17,7 +17,7 @@ from vaultline.plans import analytics as A
 from vaultline.plans import checks as C
 from vaultline.plans import loads as L
 from vaultline.plans import snapshots as S
-from vaultline.plans.recruiting import Recruiting
+from vaultline.plans.recruiting import ENTITIES, Recruiting
 from vaultline.sources.storage import new_run_dir
 from vaultline.sources.tables import TableSource
 
@@ -292,26 +292,25 @@ def ingest_landing_folders(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.ingest_landing_folders(spark, _landing(spark, source_dir), new_run_dir(spark, "warehouse"))
 
 
-def snap_interviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.snap_interviews(models(spark, source_dir), new_run_dir(spark, "snapshots"))
+def snap_interviews(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Interview snapshot. With the ``store`` of an earlier call, only batch
+    files that it has not applied are run."""
+    return S.snap_interviews(models(spark, source_dir), store or new_run_dir(spark, "snapshots"))
 
 
 def rebuild_snap_interviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return _table(spark, "snap_interviews", S.rebuild_snap_interviews(models(spark, source_dir)))
 
 
-def snapshot_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.snapshot_candidates(models(spark, source_dir), new_run_dir(spark, "snapshots"))
+def snapshot_candidates(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    return S.snapshot_candidates(models(spark, source_dir), store or new_run_dir(spark, "snapshots"))
 
 
-def snapshot_hard_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return S.snapshot_hard_deletes(models(spark, source_dir), new_run_dir(spark, "snapshots"))
+def snapshot_hard_deletes(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    return S.snapshot_hard_deletes(models(spark, source_dir), store or new_run_dir(spark, "snapshots"))
 
 
 # ----- the whole warehouse ---------------------------------------------------
-LANDED_LOGS = ("candidates", "employees", "interviews")
-
-
 def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: str = C.TODAY + " 00:00:00") -> DataFrame:
     """Load landed files, then rebuild and check the whole warehouse.
 
@@ -325,12 +324,10 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: str = C.TODAY
     base = models(spark, source_dir)
     summary = L.ingest_landing_folders(spark, _landing(spark, source_dir), run, "refresh")
     landed = {}
-    for t in LANDED_LOGS:
+    loaded = {row["table_name"] for row in summary.select("table_name").distinct().collect()}  # one per landing folder
+    for t in sorted(loaded & set(ENTITIES)):
         raw = base.raw(t)
-        try:
-            new = spark.read.parquet(f"{L.raw_root(run)}/{t}")
-        except Exception:
-            continue
+        new = spark.read.parquet(f"{L.raw_root(run)}/{t}")
         cols = [F.col(c) if c in new.columns else F.lit(None).cast("string").alias(c) for c in raw.columns]
         landed[t] = raw.unionByName(new.select(*cols))
     r = base.with_raw(landed).persisted()
