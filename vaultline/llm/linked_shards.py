@@ -53,7 +53,8 @@ def linked_shards(docs: DataFrame, key: Column, shards: int, rounds: int = ROUND
     plus 8, ``text_crc32`` its CRC-32 (of the empty text if NULL), and
     ``slot`` numbers each shard's rows from 0 without gaps.
 
-    A group larger than a shard is spread over as few as have room. Ties go
+    A group larger than the room in a shard is spread over the shards that
+    already hold most of it. Ties go
     to the lower shard. Repeated rows and NULL ids are rows like any other;
     an empty table gives no rows.
     """
