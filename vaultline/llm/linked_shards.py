@@ -27,7 +27,8 @@ def _room(shards: int, total: int) -> Column:
 
 def _wanted_shards(linked: DataFrame, free: DataFrame, shards: int) -> DataFrame:
     """For each link key the shards to gather in, best first: those with most
-    of its documents, as many as the key's documents need."""
+    of its documents, as many as the key's documents need; ``open`` has those
+    of them that take more."""
     votes = linked.groupBy("key", "shard").agg(F.count("*").alias("n"))
     votes = votes.join(F.broadcast(free), "shard")  # one row per shard
     # A shard can hold what it has of the key and what it has room for.
@@ -41,7 +42,8 @@ def _wanted_shards(linked: DataFrame, free: DataFrame, shards: int) -> DataFrame
         lambda s, x: F.when(s["sum"] >= F.col("size"), s).otherwise(
             F.struct((s["sum"] + x["fits"]).alias("sum"), F.concat(s["to"], F.array((-x["last"]).cast("int"))).alias("to"))),
     )["to"]
-    return ranked.select("key", filled.alias("to"))
+    with_room = F.transform(F.filter("best", lambda x: x["fits"] > x["n"]), lambda x: (-x["last"]).cast("int"))
+    return ranked.select("key", filled.alias("to"), F.array_intersect(filled, with_room).alias("open"))
 
 
 def linked_shards(docs: DataFrame, key: Column, shards: int, rounds: int = ROUNDS) -> DataFrame:
@@ -82,10 +84,10 @@ def linked_shards(docs: DataFrame, key: Column, shards: int, rounds: int = ROUND
     for _ in range(rounds):
         free = materialize(free_rows(linked), "shard-room")
         wanted = _wanted_shards(linked, free, shards)
-        spread = F.get("to", F.pmod(F.xxhash64(*tie, F.lit(1)), F.size("to").cast("long")).cast("int"))
-        # A row already in one of its key's shards stays.
-        target = F.when(F.array_contains("to", F.col("shard")), F.col("shard")).otherwise(spread)
-        asking = materialize(linked.join(wanted, "key").withColumn("target", target).drop("to"), "shard-moves")
+        spread = F.get("open", F.pmod(F.xxhash64(*tie, F.lit(1)), F.greatest(F.size("open"), F.lit(1)).cast("long")).cast("int"))
+        # A row already in one of its key's shards stays, as it does if none of them has room.
+        target = F.when(F.array_contains("to", F.col("shard")), F.col("shard")).otherwise(F.coalesce(spread, "shard"))
+        asking = materialize(linked.join(wanted, "key").withColumn("target", target).drop("to", "open"), "shard-moves")
         moving = asking.where("target <> shard")
         if moving.isEmpty():
             break
