@@ -34,7 +34,7 @@ def test_planted_defects_are_found(spark):
     assert dup == {"c-6": 2}
     for table, column, value in (("candidates", "staffing_status", "Bench"), ("employees", "employment_status", "Intern")):
         values = next(v for c, v, _ in C.ACCEPTED[table] if c == column)
-        outside = {x["value"]: x["record_count"] for x in Q.values_outside(r.history(table), column, values).collect()}
+        outside = {x["value"]: x["record_count"] for x in Q.values_outside(r.history(table), {column: values}).collect()}
         assert outside == {value: 1}
 
 

@@ -128,14 +128,17 @@ def duplicate_keys(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def values_outside(df: DataFrame, column: str, values: list) -> DataFrame:
-    """Distinct values outside ``values`` with their counts: ``value, record_count``."""
-    text = F.col(column).cast("string")
-    return (
-        df.where(text.isNotNull() & ~text.isin([str(v) for v in values]))
-        .groupBy(text.alias("value"))
-        .agg(F.count(F.lit(1)).alias("record_count"))
-    )
+def values_outside(df: DataFrame, accepted: dict[str, list]) -> DataFrame:
+    """Distinct non-NULL values outside the accepted ones of their column, with
+    their counts: ``column_name, value, record_count``. All columns are checked
+    in one pass, and only offending values reach the aggregate."""
+    found = []
+    for column, values in accepted.items():
+        text = F.col(column).cast("string")
+        outside = F.when(~text.isin([str(v) for v in values]), text)
+        found.append(F.struct(F.lit(column).alias("column_name"), outside.alias("value")))
+    rows = df.select(F.inline(F.filter(F.array(*found), lambda x: x["value"].isNotNull())))
+    return rows.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("record_count"))
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions.columns import cast_as, offset_number
-from vaultline.operators.history import with_validity
 from vaultline.operators.ordered import Asc
 from vaultline.sources.mapping import ColumnMapping
 
@@ -85,25 +84,3 @@ def stage(
         *[F.col(m.raw_column).alias(f"_raw_{m.target_column}") for m in raw_texts],
     )
     return typed, version_order(used, time_col, offset_col, file_col if keep else None)
-
-
-def staged_history(
-    raw: DataFrame,
-    mappings: list[ColumnMapping],
-    *,
-    source_key: str,
-    key: str,
-    file_col: str | None = "_file",
-    strict: bool = True,
-    hot_key_rows: int | None = None,
-) -> DataFrame:
-    """History of a raw log: mapped, typed rows with validity intervals.
-
-    One row per raw row with a non-NULL key, repeats kept. Helper columns
-    are removed; the result has the mapped columns in position order,
-    then ``row_valid_from``, ``row_valid_to`` and ``row_is_active``.
-    """
-    typed, order = stage(raw, mappings, source_key=source_key, file_col=file_col, strict=strict)
-    targets = [m.target_column for m in mappings if m.raw_column in set(raw.columns)]
-    hist = with_validity(typed, key, order, "updated_at", hot_key_rows=hot_key_rows)
-    return hist.select(*targets, "row_valid_from", "row_valid_to", "row_is_active")

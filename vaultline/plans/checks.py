@@ -18,6 +18,7 @@ from vaultline.operators.history import with_previous
 from vaultline.operators.temporal import overlapping_pairs
 from vaultline.plans.recruiting import ENTITIES, Recruiting
 from vaultline.sources.mapping import MAPPING_COLUMNS
+from vaultline.sources.storage import materialize
 
 RAW_TABLES = ["candidates", "employees", "interviews", "job_functions", "skills"]
 TODAY = "2026-01-15"
@@ -209,12 +210,8 @@ def check_unique(r: Recruiting) -> DataFrame:
 def check_accepted_values(r: Recruiting) -> DataFrame:
     frames = []
     for t in RAW_TABLES:
-        h = r.history(t)
-        for column, values, _ in ACCEPTED[t]:
-            out = Q.values_outside(h, column, values)
-            frames.append(
-                out.select(F.lit(_hist_model(t)).alias("model"), F.lit(column).alias("column_name"), "value", "record_count")
-            )
+        out = Q.values_outside(r.history(t), {column: values for column, values, _ in ACCEPTED[t]})
+        frames.append(out.select(F.lit(_hist_model(t)).alias("model"), "column_name", "value", "record_count"))
     return Q.union_all(frames)
 
 
@@ -325,27 +322,33 @@ def check_scd2_integrity(r: Recruiting) -> DataFrame:
 
 
 def check_duplicate_offsets(r: Recruiting) -> DataFrame:
+    """Offsets held by several rows. They are found from the offsets alone;
+    only their rows are then compared in full."""
     frames = []
     for t in RAW_TABLES:
         raw = r.raw(t)
         content = F.struct(*[F.col(c) for c in raw.columns if c != "_file"])
-        out = (
+        repeated = (
             raw.groupBy(F.col("_offset").alias("offset"))
-            .agg(F.count(F.lit(1)).alias("record_count"), F.count_distinct(content).alias("variants"))
+            .agg(F.count(F.lit(1)).alias("record_count"))
             .where(F.col("record_count") > 1)
         )
+        rows = raw.select("_offset", content.alias("content")).join(repeated, F.col("_offset").eqNullSafe(F.col("offset")))
+        out = rows.groupBy("offset", "record_count").agg(F.count_distinct("content").alias("variants"))
         frames.append(out.select(F.lit(t).alias("table_name"), "offset", "record_count", "variants"))
     return Q.union_all(frames)
 
 
 def history_overlaps_all_tables(r: Recruiting) -> DataFrame:
+    """Overlapping versions in any history. The intervals of all histories are
+    written once, as one narrow table, and searched together."""
     frames = []
     for t in RAW_TABLES:
-        key = ENTITIES[t].key
-        pairs = overlapping_pairs(r.history(t), key=key, offset="offset", empty_overlaps=False,
-                                  hot_key_rows=r.hot_key_rows)
-        frames.append(pairs.select(F.lit(t).alias("table_name"), F.col(key).alias("entity_key"), "offset_a", "offset_b"))
-    return Q.union_all(frames)
+        entity = F.struct(F.lit(t).alias("table_name"), F.col(ENTITIES[t].key).alias("entity_key"))
+        frames.append(r.history(t).select(entity.alias("entity"), "offset", "row_valid_from", "row_valid_to"))
+    intervals = materialize(Q.union_all(frames), "intervals")
+    pairs = overlapping_pairs(intervals, key="entity", offset="offset", empty_overlaps=False, hot_key_rows=r.hot_key_rows)
+    return pairs.select("entity.*", "offset_a", "offset_b")
 
 
 def source_freshness(r: Recruiting, as_of: str = f"{TODAY} 00:00:00") -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.columns import units_between
 from vaultline.functions.dates import calendar
-from vaultline.operators.history import first_per_key, latest, with_validity
+from vaultline.operators.history import latest, with_validity
+from vaultline.operators.ordered import order_key
 from vaultline.operators.staging import stage
 from vaultline.operators.temporal import milestones, point_in_time_join
 from vaultline.sources.mapping import ColumnMapping, mapping_for
@@ -187,18 +188,18 @@ class Recruiting:
     # ----- fact -----------------------------------------------------------
     def interview_summary(self) -> DataFrame:
         """Per interview: first record's attributes and keys, least creation
-        time and the last time of each status. Needs no validity window."""
+        time and the last time of each status, in one aggregate over the log."""
         iv, order = self.staged("interviews")
-        first = first_per_key(iv, "interview_id", order).select(
-            "interview_id", "candidate_type", "status", "location", "logged", "media_available", "run_type",
+        attributes = F.struct(
+            "candidate_type", "status", "location", "logged", "media_available", "run_type",
             "interview_type", "media_status", "invite_answer_status", "candidate_id", "interviewer_id",
             F.col("created_at").alias("first_created_at"),
         )
-        marks = milestones(
+        summary = milestones(
             iv, "interview_id", "status", "updated_at", MILESTONES,
-            extra=[F.min("created_at").alias("created_datetime")],
+            extra=[F.min_by(attributes, order_key(order)).alias("first"), F.min("created_at").alias("created_datetime")],
         )
-        return first.join(marks, "interview_id")
+        return summary.select("interview_id", "first.*", "created_datetime", *[out for _, out in MILESTONES])
 
     def fact_with_keys(self) -> DataFrame:
         """The fact's rows before the final projection, keeping the first
