@@ -243,14 +243,15 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     # `rest`: how many of the set's shingles stand at or after the key in the common order.
     entries = sets.select("set_id", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("at", "key")).select(
         "key", "set_id", "n", (F.col("n") - F.col("at")).alias("rest"))
+    # Most shingles stand in one set only. Counting keys alone finds the others with little to shuffle.
+    repeated = entries.groupBy("key").count().where("count > 1").select("key")
+    shared = materialize(entries.join(repeated, "key", "left_semi"), "shared-shingles")
     # The set with the smallest share of rarer shingles is the most typical of those that meet.
     typical = F.max(F.struct((F.col("rest") / F.col("n")).cast("float").alias("share"), "set_id"))["set_id"]
-    pivots = entries.groupBy("key").agg(typical.alias("pivot"), F.count("*").alias("m")).where("m > 1").drop("m")
-    shared = materialize(entries.join(pivots, "key"), "shared-shingles")
-    met = shared.where("pivot <> set_id")
+    met = shared.join(shared.groupBy("key").agg(typical.alias("pivot")), "key").where("pivot <> set_id")
     pairs = met.select(F.least("pivot", "set_id").alias("a"), F.greatest("pivot", "set_id").alias("b")).distinct()
     links = _linked(pairs, sets, docs)
-    unsettled = shared.drop("pivot")
+    unsettled = shared
     for i in range(PIVOT_ROUNDS):
         found = materialize(connected_components(links), "components")
         unsettled = _unsettled(unsettled, found)
