@@ -68,6 +68,12 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert one_per_group(_docs(spark, [])).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(1, "one text"), (1, "another text"), (None, "a third text"), (None, "a fourth text"), (None, "a Fourth text")]
+    kept = [(r["doc_id"], r["text"].lower()) for r in one_per_group(_docs(spark, rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(i, t.lower()) for i, t in rows[:4]], key=str)
+
+
 def test_bitmap_difference_never_exceeds_the_sets(spark):
     a = near_copies.shingle_set(" ".join(map(str, range(400))))
     b = near_copies.shingle_set(" ".join(map(str, range(90, 460))))

@@ -224,9 +224,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """Group documents linked, directly or through others, by similar texts.
 
     ``docs`` has ``doc_id`` (any orderable type) and ``text``; other columns
-    are ignored. Returns ``doc_id, text_key, n_shingles, component_id``, one
-    row per input row; ``text_key`` is ``xxhash64(text)`` and
-    ``component_id`` the smallest ``doc_id`` in the group, itself included.
+    are ignored. Returns ``doc_id, text_key, n_shingles, component_id,
+    group_key``, one row per input row; ``text_key`` is ``xxhash64(text)``
+    and ``component_id`` the smallest ``doc_id`` in the group, itself
+    included. Groups that share ids can have equal ``component_id``;
+    ``group_key`` tells them apart, and is NULL for texts without words.
 
     NULL and wordless texts have no shingles and stand alone. Repeated rows
     are links of each other. NULL ids are grouped like others but never name
@@ -271,7 +273,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     grouped = materialize(grouped.select("doc_id", "text_key", "n_shingles", "c"), "grouped")
     first = grouped.where("c is not null").groupBy("c").agg(F.min("doc_id").alias("first"))
     return grouped.join(first, "c", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("first", "doc_id").alias("component_id")
+        "doc_id", "text_key", "n_shingles",
+        F.coalesce("first", "doc_id").alias("component_id"), F.col("c").alias("group_key")
     )
 
 
@@ -281,7 +284,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     repeated rows become one). Documents without words stay, except that
     repeated rows become one. Columns are unchanged."""
     groups = materialize(near_copy_groups(docs.select("doc_id", "text")), "groups")
-    worded = groups.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("k")).select("k.*")
+    worded = groups.where("n_shingles > 0").groupBy("group_key").agg(F.min(F.struct("doc_id", "text_key")).alias("k")).select("k.*")
     keep = worded.unionAll(groups.where("n_shingles = 0").select("doc_id", "text_key").distinct())
     keep = broadcast_if_small(materialize(keep.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")), "kept"))
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
