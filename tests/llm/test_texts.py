@@ -89,6 +89,19 @@ def test_main_text_keeps_the_article_alone(spark):
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, text, len(text)), (2, "", 0), (3, "", 0)]
 
 
+BODY = "<p>A long paragraph of text with plenty of words in it, so that it counts as dense.</p>" * 8
+TEXT = "\n".join([BODY[3:].split("</p>")[0]] * 8)
+
+
+def test_marked_wrappers_and_headings_stay():
+    comments = "".join(f'<div class="comment"><p>Comment {i} says that all of this was good to read.</p></div>' for i in range(30))
+    for tag in ("article", "div"):
+        page = f'<div class="wrapper has-sidebar"><{tag}>{BODY}</{tag}><div class="sidebar">More</div><div id="comments">{comments}</div></div>'
+        assert main_text(page) == TEXT
+    inside = '<h2 id="related-work">Related work</h2><p id="social">Short.</p><section id="social-effects"><h2>Social effects</h2><p>Few.</p></section>'
+    assert main_text(f"<article>{BODY}{inside}</article>") == TEXT + "\nRelated work\nShort.\nSocial effects\nFew."
+
+
 def test_known_and_random_secrets(spark):
     random_key = "q7Zp2VbX9mKd4RtY8wLc3NfH6sJg1TuA5eQx"
     text = f"é Api_Key = 'abc123' and AKIA{'B2' * 8}, {'0f' * 12} then {random_key} but not chapter-one-page-2024-of-the-book-1 token=ab"

@@ -4,14 +4,16 @@ The standard library's HTML parser turns a page into lines, one per block.
 Each line's ratio of text to tags is smoothed with a Gaussian over its
 neighbours; lines above the threshold mark the dense part of the page. The
 smallest section that holds nearly all of it is the content region, and all
-its lines are kept, short ones too. Menus, notices, adverts, forms and
-comments are left out by their element or by the words in its class or id.
+its lines are kept, short ones too. Menus, notices, adverts, forms
+and comments are left out by their element or by the words in its class or
+id, unless the article itself stands in an element with such a word.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,6 +36,10 @@ _BLOCKS = frozenset(
 ) | _LEFT_OUT
 #: Elements that can be a content region.
 _SECTIONS = frozenset("body article main section div td".split())
+_ARTICLES = ("article", "main")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose id can name a part of the page; ids of others are link targets in a text.
+_NAMED_PARTS = _SECTIONS | frozenset("ul ol dl table".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that mark what is not the article.
 _ASIDE_WORDS = frozenset(
@@ -44,26 +50,48 @@ _ASIDE_WORDS = frozenset(
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_aside(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+def _is_left_out(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether the element never holds article text, whatever its size."""
     if tag == "header" and in_article:
         return False  # an article's own header holds its title
-    if tag in _LEFT_OUT:
-        return True
-    if tag in ("html", "body", "article", "main") and not in_article:
-        return False
-    named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-    hidden = any(k == "hidden" for k, _ in attrs)
-    return hidden or any(part.lower() in _ASIDE_WORDS for part in _NAME_PARTS.findall(named))
+    return tag in _LEFT_OUT or (any(k == "hidden" for k, _ in attrs) and (in_article or tag not in ("html", "body", *_ARTICLES)))
+
+
+def _words(name: str) -> list[str]:
+    return [part.lower() for part in _NAME_PARTS.findall(name)]
+
+
+def _mark(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> str | None:
+    """None if no word marks the element as an aside. Otherwise the id if
+    only that marks it and says more than the word, or an empty string."""
+    if tag in ("html", "body", *_ARTICLES) and not in_article:
+        return None
+    of = {k: _words(v or "") for k, v in attrs if k in ("class", "id", "role")}
+    if not _ASIDE_WORDS.isdisjoint(of.get("class", []) + of.get("role", [])):
+        return None if tag in _HEADINGS else ""
+    own = of.get("id", [])
+    if tag not in _NAMED_PARTS or _ASIDE_WORDS.isdisjoint(own):
+        return None
+    return "" if _ASIDE_WORDS.issuperset(own) else " ".join(own)
+
+
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    sections: tuple[int, ...]
+    marks: tuple[int, ...]
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, sections)`` per line outside left-out parts."""
+    """Collects the lines outside left-out elements, with the sections and
+    the marked elements around them, outermost first."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, left out, section number or 0
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, left out, section number or 0, mark number or 0
         self.sections: dict[int, str] = {0: ""}
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.marks: dict[int, str] = {0: ""}
+        self.lines: list[_Line] = []
         self.text: list[str] = []
         self.tags = 0
         self.skipped = 0
@@ -71,7 +99,8 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for _, _, n in self.open if n)))
+            around = [tuple(x[i] for x in self.open if x[i]) for i in (2, 3)]
+            self.lines.append(_Line(text, self.tags, *around))
             self.tags = 0
         self.text = []
 
@@ -83,24 +112,32 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in _EMPTY:
             return
-        in_article = any(self.sections[n] in ("article", "main") for _, _, n in self.open)
-        aside = _is_aside(tag, attrs, in_article)
-        if not (aside or tag in _SECTIONS or self.skipped):
-            return  # only sections and left-out parts need their end
-        number = len(self.sections) if tag in _SECTIONS else 0
+        in_article = any(self.sections[x[2]] in _ARTICLES for x in self.open)
+        left_out = _is_left_out(tag, attrs, in_article)
+        mark = None if left_out or self.skipped else _mark(tag, attrs, in_article)
+        if not (left_out or mark is not None or tag in _SECTIONS or self.skipped):
+            return  # only sections, marked and left-out parts need their end
+        if mark is not None and tag not in _BLOCKS:
+            self.end_line()
+        section = len(self.sections) if tag in _SECTIONS else 0
+        if section:
+            self.sections[section] = tag
+        number = 0 if mark is None else len(self.marks)
         if number:
-            self.sections[number] = tag
-        self.open.append((tag, aside, number))
-        self.skipped += aside
+            self.marks[number] = mark
+        self.open.append((tag, left_out, section, number))
+        self.skipped += left_out
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
         self.tags += 1
-        if any(t == tag for t, _, _ in self.open):
+        if any(x[0] == tag for x in self.open):
+            if tag not in _BLOCKS and any(x[3] for x in self.open if x[0] == tag):
+                self.end_line()
             while True:
-                closed, aside, _ = self.open.pop()
-                self.skipped -= aside
+                closed, left_out, _, _ = self.open.pop()
+                self.skipped -= left_out
                 if closed == tag:
                     break
 
@@ -109,36 +146,64 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
-def _dense(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
+def _dense(lines: list[_Line]) -> np.ndarray:
     """Lines whose smoothed text-to-tag ratio reaches one standard deviation."""
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
+    ratios = np.array([len(text) / max(tags, 1) for text, tags, *_ in lines])
     reach = int(3 * SIGMA)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SIGMA) ** 2)
     smooth = np.convolve(ratios, kernel / kernel.sum())[reach : reach + len(ratios)]
     return smooth >= min(smooth.std(), smooth.max())
 
 
+def _without_asides(page: _Lines) -> list[_Line]:
+    """The lines outside marked elements. Of these, the ones around the
+    largest part of the article's text are no asides, nor are parts whose
+    first line repeats their id, like a section on related work."""
+    first: dict[int, str] = {}
+    for line in page.lines:
+        for m in line.marks:
+            first.setdefault(m, line.text)
+    titled = {m for m, text in first.items() if page.marks[m] and page.marks[m] == " ".join(_words(text))}
+    lines = [line._replace(marks=tuple(m for m in line.marks if m not in titled)) for line in page.lines]
+    if not any(line.marks for line in lines):
+        return lines
+    dense = [line for line, is_dense in zip(lines, _dense(lines), strict=True) if is_dense]
+    in_articles = [line for line in dense if any(page.sections[n] in _ARTICLES for n in line.sections)]
+    # Each line counts for its innermost mark, so that many comments do not add up.
+    sizes: dict[tuple[int, ...], int] = {(): 0}
+    for line in in_articles or dense:
+        sizes[line.marks] = sizes.get(line.marks, 0) + len(line.text)
+    around = set(max(sizes, key=sizes.__getitem__))
+    return [line for line in lines if around.issuperset(line.marks)]
+
+
+def _region(page: _Lines, lines: list[_Line]) -> int:
+    """Number of the section that is the content region; 0 for the page."""
+    held: dict[int, int] = {}
+    total = 0
+    for line, dense in zip(lines, _dense(lines), strict=True):
+        if dense:
+            total += len(line.text)
+            for n in line.sections:
+                held[n] = held.get(n, 0) + len(line.text)
+    # Later numbers lie deeper, so the last one that holds enough is the smallest.
+    region = max((n for n, size in held.items() if size >= REGION_SHARE * total), default=0)
+    around = next((line.sections for line in lines if region in line.sections), ())
+    articles = [n for n in around if n <= region and page.sections[n] in _ARTICLES]
+    return articles[-1] if articles else region
+
+
 def main_text(html: str) -> str:
     """Article text of a page, one line per block; empty if it has none."""
     page = _Lines()
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = _without_asides(page)
+    if not lines:
         return ""
-    held: dict[int, int] = {}
-    total = 0
-    for (text, _, sections), dense in zip(page.lines, _dense(page.lines), strict=True):
-        if dense:
-            total += len(text)
-            for n in sections:
-                held[n] = held.get(n, 0) + len(text)
-    # Later numbers lie deeper, so the last one that holds enough is the smallest.
-    region = max((n for n, size in held.items() if size >= REGION_SHARE * total), default=0)
-    around = next((s for _, _, s in page.lines if region in s), ())
-    articles = [n for n in around if n <= region and page.sections[n] in ("article", "main")]
-    region = articles[-1] if articles else region
-    return "\n".join(text for text, _, sections in page.lines if not region or region in sections)
+    region = _region(page, lines)
+    return "\n".join(line.text for line in lines if not region or region in line.sections)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
