@@ -102,6 +102,12 @@ def test_marked_wrappers_and_headings_stay():
     assert main_text(f"<article>{BODY}{inside}</article>") == TEXT + "\nRelated work\nShort.\nSocial effects\nFew."
 
 
+def test_text_and_headings_beside_the_body_stay():
+    lead = "This lead says in one line what follows."
+    assert main_text(f"<div><div>{lead}</div><div>{BODY}</div><div>{lead}</div></div>") == f"{lead}\n{TEXT}\n{lead}"
+    assert main_text(f"<body><div><h1>Title</h1></div><div>{BODY}</div><nav>Menu</nav></body>") == f"Title\n{TEXT}"
+
+
 def test_known_and_random_secrets(spark):
     random_key = "q7Zp2VbX9mKd4RtY8wLc3NfH6sJg1TuA5eQx"
     text = f"é Api_Key = 'abc123' and AKIA{'B2' * 8}, {'0f' * 12} then {random_key} but not chapter-one-page-2024-of-the-book-1 token=ab"

@@ -3,8 +3,9 @@
 The standard library's HTML parser turns a page into lines, one per block.
 Each line's ratio of text to tags is smoothed with a Gaussian over its
 neighbours; lines above the threshold mark the dense part of the page. The
-smallest section that holds nearly all of it is the content region, and all
-its lines are kept, short ones too. Menus, notices, adverts, forms
+article element that holds nearly all of it, or else the smallest section
+that holds all of it, is the content region. All its lines are kept, short
+ones too, and so are the headings beside it. Menus, notices, adverts, forms
 and comments are left out by their element or by the words in its class or
 id, unless the article itself stands in an element with such a word.
 """
@@ -22,7 +23,7 @@ from vaultline.llm.frames import map_texts
 
 #: Width of the smoothing, in lines.
 SIGMA = 1.0
-#: Share of the dense text that the content region must hold.
+#: Share of the dense text that an article element must hold to be the content region.
 REGION_SHARE = 0.9
 
 #: Elements that never hold article text.
@@ -80,6 +81,7 @@ class _Line(NamedTuple):
     tags: int
     sections: tuple[int, ...]
     marks: tuple[int, ...]
+    heading: str
 
 
 class _Lines(HTMLParser):
@@ -95,18 +97,20 @@ class _Lines(HTMLParser):
         self.text: list[str] = []
         self.tags = 0
         self.skipped = 0
+        self.heading = ""
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             around = [tuple(x[i] for x in self.open if x[i]) for i in (2, 3)]
-            self.lines.append(_Line(text, self.tags, *around))
+            self.lines.append(_Line(text, self.tags, *around, self.heading))
             self.tags = 0
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_line()
+            self.heading = tag if tag in _HEADINGS else self.heading if tag == "br" else ""
         elif tag in ("td", "th"):
             self.text.append(" ")
         self.tags += 1
@@ -131,6 +135,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
+            self.heading = ""
         self.tags += 1
         if any(x[0] == tag for x in self.open):
             if tag not in _BLOCKS and any(x[3] for x in self.open if x[0] == tag):
@@ -187,10 +192,23 @@ def _region(page: _Lines, lines: list[_Line]) -> int:
             for n in line.sections:
                 held[n] = held.get(n, 0) + len(line.text)
     # Later numbers lie deeper, so the last one that holds enough is the smallest.
-    region = max((n for n, size in held.items() if size >= REGION_SHARE * total), default=0)
-    around = next((line.sections for line in lines if region in line.sections), ())
-    articles = [n for n in around if n <= region and page.sections[n] in _ARTICLES]
-    return articles[-1] if articles else region
+    article = max((n for n, size in held.items() if page.sections[n] in _ARTICLES and size >= REGION_SHARE * total), default=0)
+    return article or max((n for n, size in held.items() if size == total), default=0)
+
+
+def _headings_beside(lines: list[_Line], region: int) -> set[int]:
+    """Places of the headings in the smallest section around the region that
+    has any outside it; none if the region has its own title."""
+    inside = [line for line in lines if region in line.sections]
+    if any(line.heading == "h1" for line in inside):
+        return set()
+    outside = [(i, line) for i, line in enumerate(lines) if line.heading and region not in line.sections]
+    around = inside[0].sections[: inside[0].sections.index(region)]
+    for n in (*reversed(around), 0):
+        found = {i for i, line in outside if not n or n in line.sections}
+        if found:
+            return found
+    return set()
 
 
 def main_text(html: str) -> str:
@@ -203,7 +221,8 @@ def main_text(html: str) -> str:
     if not lines:
         return ""
     region = _region(page, lines)
-    return "\n".join(line.text for line in lines if not region or region in line.sections)
+    beside = _headings_beside(lines, region) if region else set()
+    return "\n".join(line.text for i, line in enumerate(lines) if not region or region in line.sections or i in beside)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
