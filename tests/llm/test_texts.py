@@ -120,6 +120,14 @@ def test_known_and_random_secrets(spark):
     assert found.where("doc_id = 1").select(spans_text(found["spans"])).first()[0].startswith("assign:2:19,access:25:45,")
 
 
+def test_a_random_key_in_a_hyphenated_path_is_found(spark):
+    key = "q7Zp2VbX9mKd4RtY8wLc3NfH6sJg1TuA5eQxW0iB"  # made up for the test
+    text = f"Go to https://host.example/reset-password/{key} or https://host.example/chapter-one/of-the-book"
+    rows = [(1, text)] + [(i, "item-" + "z" * 26 + "1") for i in range(4, 30)]
+    found = secret_spans(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 1").first()["spans"]
+    assert [(KINDS[s["kind"]], text[s["start"] : s["end"]]) for s in found] == [("random", key)]
+
+
 def test_quotes_become_reply_order(spark):
     rows = [
         (1, 0, "Shall we meet? Monday is fine.", "a"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +37,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+_PATH_PART = re.compile(r"[^/]{16,}")
 
 _DIGITS, _UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Alphabets of the encodings, smallest first.
@@ -87,6 +89,16 @@ def structure_p_value(token: str) -> float | None:
     return math.exp(-half) * (1 + half + half**2 / 2)  # Fisher's combination of three tests
 
 
+def _tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every token. One that fits no encoding, such as a
+    path with hyphens, is taken apart at its slashes."""
+    for m in _TOKEN.finditer(text):
+        if "/" in m[0] and ("-" in m[0] or "_" in m[0]):
+            yield from ((m.start() + part.start(), m.start() + part.end()) for part in _PATH_PART.finditer(m[0]))
+        else:
+            yield m.span()
+
+
 def find_spans(text: str) -> tuple[list[dict], list[dict]]:
     """Known secrets ``(start, kind, end)`` and, outside them, tested tokens
     ``(start, end, length, step)`` with ``step`` the binned -log10(p)."""
@@ -99,14 +111,14 @@ def find_spans(text: str) -> tuple[list[dict], list[dict]]:
         ends.append(max(end, ends[-1] if ends else 0))
     starts = [s for s, _, _ in known]
     tested = []
-    for m in _TOKEN.finditer(text):
-        before = int(np.searchsorted(starts, m.end()))
-        if before and ends[before - 1] > m.start():
+    for start, end in _tokens(text):
+        before = int(np.searchsorted(starts, end))
+        if before and ends[before - 1] > start:
             continue
-        p = structure_p_value(m[0])
+        p = structure_p_value(text[start:end])
         if p is not None:
             step = min(int(-math.log10(max(p, 1e-30)) * STEPS_PER_DECADE), 30 * STEPS_PER_DECADE)
-            tested.append({"start": m.start(), "end": m.end(), "length": len(m[0]).bit_length(), "step": step})
+            tested.append({"start": start, "end": end, "length": (end - start).bit_length(), "step": step})
     return [{"start": s, "kind": k, "end": e} for s, k, e in known], tested
 
 
