@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from vaultline.llm import jobs
 from vaultline.llm.linked_shards import linked_shards
-from vaultline.llm.source_mix import interleave_sources
+from vaultline.llm.source_mix import block_slots, exact_weights, interleave_sources
 from vaultline.llm.token_blocks import all_ends, elias_fano, read_token_blocks, select_end, write_token_blocks
 
 
@@ -64,15 +64,32 @@ def test_mix_stays_within_a_block_of_its_target(spark):
     rows = [(i, "x" * 9, s) for s, n in (("a", 500), ("b", 300), (None, 200)) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     target = spark.createDataFrame(list(weights.items()), "source string, weight double")
-    mixed = interleave_sources(docs, target, block_size=10, cycle=100).orderBy("slot", "offset").collect()
+    mixed = interleave_sources(docs, target, block_size=10).orderBy("slot", "offset").collect()
     assert len(mixed) == 1000 and len({r["slot"] for r in mixed}) == 1000
     given = Counter()
     for at, r in enumerate(mixed, start=1):
         given[r["source"]] += 1
-        assert all(abs(given[s] - at * w) < 1.2 for s, w in weights.items())  # shares are rounded to whole slots
+        assert all(abs(given[s] - at * w) < 1 for s, w in weights.items())
     assert interleave_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("weights", [[0.9, 0.1], [0.5] + [0.01] * 50, [2**0.5, 3.0, 0.7, 1e-3], [1.0 + i % 7 for i in range(1500)]])
+def test_any_weights_keep_within_a_block(weights):
+    share = np.array(weights) / sum(weights)
+    blocks = [int(w * 20_000) + 1 for w in share]
+    given = np.zeros(len(weights))
+    for at, (source, block, slot) in enumerate(block_slots(exact_weights(weights), blocks)):
+        assert block == given[source] and slot >= at
+        given[source] += 1
+        if at < 18_000:  # no source has run out
+            assert slot == at and abs(given - (at + 1) * share).max() < 1 + 1e-9
+    assert given.tolist() == blocks
+
+
+def test_sources_without_a_weight_stay():
+    assert exact_weights([0.5, None, 0.25, 0.0, float("nan")]) == [2, 1, 1, 1, 1] and exact_weights([None, -1.0]) == [1, 1]
+
+
 def test_pipeline_stages_take_odd_rows(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet").withColumn("kept", F.lit("own"))

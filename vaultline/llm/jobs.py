@@ -96,8 +96,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Place of every document in a stream that mixes all sources equally."""
-    return source_mix.interleave_sources(TableSource(spark, root).table("documents")).drop("text_key")
+    """Place of every document in a stream that mixes all sources. Each weighs
+    as the square root of its bytes, so that small ones are not drowned."""
+    docs = TableSource(spark, root).table("documents")
+    weights = docs.groupBy("source").agg(F.sqrt(F.sum(F.octet_length("text"))).alias("weight"))
+    return source_mix.interleave_sources(docs, weights).drop("text_key")
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:

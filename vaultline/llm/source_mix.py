@@ -4,85 +4,83 @@ Documents of a source are packed into blocks of about equal size. A source
 of weight w is owed w blocks per slot, so its i-th block (from 0) may start
 at slot i / w and is due by slot (i + 1) / w. Taking in every slot the
 startable block that is due first keeps each source within one block of its
-target at all times. With whole-number weights that sum to ``cycle`` the
-slots repeat after ``cycle`` of them, so one cycle, a table as long as the
-weights say, orders any number of blocks by a join. Only DataFrame functions
-are used.
+target at all times. The order is worked out block by block with exact
+fractions, in one pass whose memory grows with the number of sources alone;
+documents then find their slot by a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heappop, heappush
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm.frames import bucket_count, running_total
-from vaultline.sources.storage import materialize
+from vaultline.llm.frames import broadcast_if_small, bucket_count, running_total
+from vaultline.sources.storage import materialize, new_run_dir
 
 #: Size of a block, in the unit of the documents' sizes.
 BLOCK_SIZE = 64_000
-#: Slots after which the order of sources repeats.
-CYCLE = 1_000
-
-
-def whole_weights(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """Turn ``(source, weight)`` into ``(source, share)``: whole slots out of
-    ``cycle``, at least one each, by largest remainder. Weights that are
-    NULL or not above 0 count as the smallest share. Needs at most ``cycle``
-    sources; give a longer cycle for more."""
-    from pyspark.sql import Window
-
-    everything = Window.partitionBy(F.lit(0))  # one row per source
-    w = F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0))
-    spare = F.lit(cycle) - F.count("*").over(everything)
-    exact = F.coalesce(F.try_divide(w, F.sum(w).over(everything)), F.lit(0.0)) * spare
-    floors = weights.select("source", exact.alias("exact"), F.floor(exact).alias("whole"), spare.alias("spare"))
-    left = F.col("spare") - F.sum("whole").over(everything)
-    rank = F.row_number().over(everything.orderBy(F.desc(F.col("exact") - F.col("whole")), F.col("source").asc_nulls_first()))
-    return floors.withColumns({"left": left, "rank": rank}).select(
-        "source", (1 + F.col("whole") + F.when(F.col("rank") <= F.col("left"), 1).otherwise(0)).cast("int").alias("share")
-    )
-
-
-def one_cycle(shares: DataFrame) -> DataFrame:
-    """``(source, turn, slot)``: the slot of each source's blocks in a cycle.
-
-    ``shares`` has ``source`` and whole ``share``; the cycle has as many
-    slots as the shares add up to. Of equal deadlines the larger share wins,
-    then the earlier source.
-    """
-    listed = shares.where("share > 0").groupBy().agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("share")).alias("less"), "source", F.col("share").cast("int").alias("share")))).alias("all")
-    ).withColumn("cycle", F.aggregate("all", F.lit(0), lambda n, s: n + s["share"]))
-    cycle = F.col("cycle")
-
-    def step(state, slot):
-        # Of the sources whose next block may start by now, the one due first.
-        options = F.transform(F.arrays_zip(F.col("all").alias("s"), state["given"].alias("g")), lambda x, i: F.when(
-            (x["g"] < x["s"]["share"]) & (x["g"] * cycle <= slot * x["s"]["share"]),
-            F.struct(F.ceil((x["g"] + 1) * cycle / x["s"]["share"]).alias("due"), i.alias("i"), x["g"].alias("turn"))))
-        pick = F.array_min(options)
-        return F.struct(
-            F.transform(state["given"], lambda g, i: F.when(i == pick["i"], g + 1).otherwise(g)).alias("given"),
-            F.concat(state["slots"], F.array(F.struct(pick["i"].alias("i"), pick["turn"].alias("turn"), slot.alias("slot")))).alias("slots"),
-        )
-
-    start = F.struct(
-        F.transform("all", lambda s: F.lit(0)).alias("given"),
-        F.array().cast("array<struct<i:int,turn:int,slot:int>>").alias("slots"),
-    )
-    slots = F.aggregate(F.sequence(F.lit(0), cycle - 1), start, step)["slots"]
-    return listed.where("cycle > 0").select("all", F.explode(slots).alias("x")).select(
-        F.get("all", F.col("x.i"))["source"].alias("source"), F.col("x.turn").alias("turn"), F.col("x.slot").alias("slot")
-    )
-
-
-def interleave_sources(docs: DataFrame, weights: DataFrame | None = None, block_size: int = BLOCK_SIZE, cycle: int = CYCLE) -> DataFrame:
+#: Blocks whose slots are written together.
+CHUNK_BLOCKS = 1_000_000
+
+
+def exact_weights(weights: list[float | None]) -> list[int]:
+    """Whole numbers in exactly the proportions of the weights. Those that
+    are None, not finite or not above 0 count as the smallest other one."""
+    good = [Fraction(w) if w is not None and math.isfinite(w) and w > 0 else None for w in weights]
+    least = min((w for w in good if w is not None), default=Fraction(1))
+    good = [least if w is None else w for w in good]
+    scale = math.lcm(*[w.denominator for w in good])
+    return [int(w * scale) for w in good]
+
+
+def block_slots(weights: list[int], blocks: list[int]) -> Iterator[tuple[int, int, int]]:
+    """``(source, block, slot)`` of every block in order of the slots, for
+    sources numbered from 0 with these weights and numbers of blocks. Of
+    equal deadlines the larger weight wins, then the earlier source."""
+    total = sum(weights)
+    waiting = [(0, s, 0) for s, n in enumerate(blocks) if n]  # start, source, block
+    ready: list[tuple[int, int, int, int]] = []  # deadline, less weight, source, block
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, s, i = heappop(waiting)
+            heappush(ready, (-(-(i + 1) * total // weights[s]), -weights[s], s, i))
+        _, _, s, i = heappop(ready)
+        yield s, i, slot
+        if i + 1 < blocks[s]:
+            heappush(waiting, ((i + 1) * total // weights[s], s, i + 1))
+        slot += 1
+
+
+def _stored_slots(spark: SparkSession, weights: list[int], blocks: list[int]) -> DataFrame:
+    """``block_slots`` as a stored table ``(number, block, slot)``."""
+    path = new_run_dir(spark, "mix-slots")
+    order = block_slots(weights, blocks)
+    while True:
+        chunk = np.fromiter(islice(order, CHUNK_BLOCKS), np.dtype((np.int64, 3)))
+        columns = pa.table({name: chunk[:, i] for i, name in enumerate(("number", "block", "slot"))})
+        spark.createDataFrame(columns, "number long, block long, slot long").write.mode("append").parquet(path)
+        if len(chunk) < CHUNK_BLOCKS:
+            return spark.read.parquet(path)
+
+
+def interleave_sources(docs: DataFrame, weights: DataFrame | None = None, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Place every document in a stream that mixes sources by target weight.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``; ``weights`` has
     ``source`` and ``weight`` (default: sources count equally). Sources
-    without a weight get the smallest share, and NULL is a source like any
-    other. Returns ``doc_id, text_key, source, size, block, slot`` and
+    without a weight above 0 get the smallest one given, and NULL is a source
+    like any other. Returns ``doc_id, text_key, source, size, block, slot`` and
     ``offset``, one row per document: read by ``slot`` and then ``offset``.
     ``size`` is the text's length in UTF-8 bytes plus 1, and ``text_key`` is
     ``xxhash64(text)``.
@@ -97,24 +95,20 @@ def interleave_sources(docs: DataFrame, weights: DataFrame | None = None, block_
                     (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size")),
         "mix-sizes",
     )
-    sources = rows.groupBy("source").count()
+    sources = rows.groupBy("source").agg(F.sum("size").alias("total"))
     if weights is None:
-        known = sources.select("source", F.lit(1.0).alias("weight"))
+        known = sources.withColumn("weight", F.lit(1.0))
     else:
-        given = weights.groupBy(F.col("source").alias("_s")).agg(F.max("weight").alias("weight"))
-        known = sources.join(given, F.col("source").eqNullSafe(F.col("_s")), "left").select("source", "weight")
-    shares = materialize(whole_weights(known, cycle), "mix-shares")
-    turns = materialize(one_cycle(shares), "mix-cycle")
+        given = weights.groupBy(F.col("source").alias("_s")).agg(F.max("weight").cast("double").alias("weight"))
+        known = sources.join(given, F.col("source").eqNullSafe(F.col("_s")), "left").select("source", "total", "weight")
+    listed = known.orderBy(F.col("source").asc_nulls_first()).collect()  # one row per source
+    slots = _stored_slots(docs.sparkSession, exact_weights([r["weight"] for r in listed]), [-(-r["total"] // block_size) for r in listed])
+    numbers = docs.sparkSession.createDataFrame([(r["source"], i) for i, r in enumerate(listed)], f"_s {dict(docs.dtypes)['source']}, number long")
 
     placed = running_total(rows, ["source"], ["doc_id", "text_key"], F.col("size"), "before", bucket_count(rows, rows.count()))
     placed = placed.withColumns({"block": F.floor(F.col("before") / block_size), "offset": F.pmod("before", F.lit(block_size))})
-    # Both tables have at most one row per slot of a cycle.
-    s = F.broadcast(shares.select(F.col("source").alias("_s"), "share"))
-    t = F.broadcast(turns.select(F.col("source").alias("_t"), "turn", F.col("slot").alias("first")))
     return (
-        placed.join(s, F.col("source").eqNullSafe(F.col("_s")))
-        .withColumn("_turn", F.pmod("block", "share").cast("int"))
-        .join(t, F.col("source").eqNullSafe(F.col("_t")) & (F.col("_turn") == F.col("turn")))
-        .select("doc_id", "text_key", "source", "size", "block",
-                (F.floor(F.col("block") / F.col("share")) * cycle + F.col("first")).alias("slot"), "offset")
+        placed.join(broadcast_if_small(numbers), F.col("source").eqNullSafe(F.col("_s")))
+        .join(broadcast_if_small(slots), ["number", "block"])
+        .select("doc_id", "text_key", "source", "size", "block", "slot", "offset")
     )
