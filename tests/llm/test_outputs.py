@@ -59,6 +59,17 @@ def test_shards_are_even_and_keep_groups(spark):
     assert linked_shards(docs.limit(0), F.lit(1), 8).count() == 0
 
 
+@pytest.mark.parametrize("copies, alone", [(2, 0), (5, 20)])
+def test_copies_meet_without_unlinked_rows(spark, copies, alone):
+    texts = [f"text {i % 480}" for i in range(480 * copies)] + [f"one {i}" for i in range(alone)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = linked_shards(docs, F.xxhash64("text"), 24).collect()
+    sizes = Counter(r["shard"] for r in rows)
+    assert len(sizes) == 24 and max(sizes.values()) - min(sizes.values()) <= 1
+    parted = len({(r["key"], r["shard"]) for r in rows}) - len(set(texts))
+    assert parted <= 23  # one group at each edge between shards
+
+
 def test_mix_stays_within_a_block_of_its_target(spark):
     weights = {"a": 0.5, "b": 0.3, None: 0.2}
     rows = [(i, "x" * 9, s) for s, n in (("a", 500), ("b", 300), (None, 200)) for i in range(n)]

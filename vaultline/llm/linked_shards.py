@@ -1,9 +1,11 @@
 """Shards of equal row counts that keep linked documents together.
 
-Balanced label propagation: every linked document starts in some shard and
-moves, round by round, to the shard where most of its neighbours are, as
-long as that shard has room. Documents without links fill the rest, so that
-shard sizes differ by one row at most. Only DataFrame functions are used.
+Balanced label propagation: linked documents start side by side, an equal
+number in every shard, so that only groups at the edge of a shard are parted.
+Their documents move, round by round, to the shard where most of their
+neighbours are, as long as that shard has room. Documents without links fill
+the rest, so that shard sizes differ by one row at most. Only DataFrame
+functions are used.
 """
 
 from __future__ import annotations
@@ -16,15 +18,25 @@ from pyspark.sql import functions as F
 from vaultline.llm.frames import bucket_count, running_total
 from vaultline.sources.storage import materialize
 
-#: Rounds of moves at most; they end earlier once nothing moves.
-ROUNDS = 8
-
 
 def _room(shards: int, total: int) -> Column:
     """Rows that each shard gets in the end, as an array by shard."""
     return F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.lit(total // shards) + F.when(s < total % shards, 1).otherwise(0))
 
 
+def _side_by_side(linked: DataFrame, shards: int, tie: list[str], buckets: int) -> DataFrame:
+    """Add ``shard``: equal numbers of rows, in an order that keeps the rows
+    of a key together."""
+    keys = materialize(linked.groupBy("key").agg(F.count("*").alias("n")), "shard-keys")
+    first = running_total(keys, [], ["key"], F.col("n"), "first", buckets).select(F.col("key").alias("_k"), "first")
+    placed = running_total(linked, ["key"], tie, F.lit(1), "at", buckets).join(first, F.col("key") == F.col("_k"))
+    size, longer = divmod(linked.count(), shards)  # the first shards get one row more
+    at = F.col("first") + F.col("at")
+    after = at - longer * (size + 1)
+    shard = F.when(after < 0, F.floor(at / (size + 1))).otherwise(longer + F.floor(after / max(size, 1)))
+    return placed.select(*linked.columns, shard.cast("int").alias("shard"))
+
+
 def _wanted_shards(linked: DataFrame, free: DataFrame, shards: int) -> DataFrame:
     """For each link key the shards to gather in, best first: those with most
     of its documents, as many as the key's documents need; ``open`` has those
@@ -46,7 +58,7 @@ def _wanted_shards(linked: DataFrame, free: DataFrame, shards: int) -> DataFrame
     return ranked.select("key", filled.alias("to"), F.array_intersect(filled, with_room).alias("open"))
 
 
-def linked_shards(docs: DataFrame, key: Column, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def linked_shards(docs: DataFrame, key: Column, shards: int) -> DataFrame:
     """Assign documents to ``shards`` shards of equal row counts.
 
     ``docs`` has ``doc_id`` and ``text``; documents with an equal, non-NULL
@@ -73,15 +85,15 @@ def linked_shards(docs: DataFrame, key: Column, shards: int, rounds: int = ROUND
     tie = ["doc_id", "text_key"]
     one = F.lit(1)
 
-    start = running_total(marked.where("linked"), [], tie, one, "at", buckets)
-    linked = materialize(start.withColumn("shard", F.pmod("at", F.lit(shards)).cast("int")).drop("at"), "shard-round")
+    linked = materialize(_side_by_side(marked.where("linked"), shards, tie, buckets), "shard-round")
     every = docs.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"), F.get(_room(shards, total), F.col("id").cast("int")).cast("long").alias("room"))
 
     def free_rows(now: DataFrame) -> DataFrame:
         held = now.groupBy("shard").agg(F.count("*").alias("held"))
         return every.join(held, "shard", "left").select("shard", (F.col("room") - F.coalesce("held", F.lit(0))).alias("free"))
 
-    for _ in range(rounds):
+    parted = total + 1
+    while True:
         free = materialize(free_rows(linked), "shard-room")
         wanted = _wanted_shards(linked, free, shards)
         spread = F.get("open", F.pmod(F.xxhash64(*tie, F.lit(1)), F.greatest(F.size("open"), F.lit(1)).cast("long")).cast("int"))
@@ -89,8 +101,9 @@ def linked_shards(docs: DataFrame, key: Column, shards: int, rounds: int = ROUND
         target = F.when(F.array_contains("to", F.col("shard")), F.col("shard")).otherwise(F.coalesce(spread, "shard"))
         asking = materialize(linked.join(wanted, "key").withColumn("target", target).drop("to", "open"), "shard-moves")
         moving = asking.where("target <> shard")
-        if moving.isEmpty():
-            break
+        before, parted = parted, moving.count()
+        if not 0 < parted < before:
+            break  # all together, or no nearer to it than a round ago
         queued = running_total(moving, ["target"], tie, one, "at", buckets)
         decided = queued.join(F.broadcast(free.select(F.col("shard").alias("_s"), "free")), F.col("target") == F.col("_s"))
         moved = decided.withColumn("shard", F.when(F.col("at") < F.col("free"), F.col("target")).otherwise(F.col("shard")))
