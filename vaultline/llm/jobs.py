@@ -1,9 +1,9 @@
 """Jobs over the tables of a text collection.
 
 Each takes the session and a folder of Parquet tables named
-``<name>.parquet``: ``documents`` (``doc_id, text, source``), ``labels``
-(``doc_id, quality, toxic``), ``benchmark`` (``item_id, text``) and ``pages``
-(``page_id, url, html``).
+``<name>.parquet``: ``documents`` (``doc_id, text, lang, source``),
+``labels`` (``doc_id, quality, toxic``), ``benchmark`` (``item_id, text``) and
+``pages`` (``page_id, url, html``).
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from vaultline.llm import (
     benchmark_overlap,
     corpus_likeness,
+    license_notices,
     linked_shards,
     near_copies,
     page_text,
+    phrase_mining,
     quality_discriminant,
     secret_spans,
+    source_divergence,
     source_mix,
     token_blocks,
 )
@@ -136,3 +139,26 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     tables = TableSource(spark, root)
     docs = tables.table("documents").select("doc_id", "text")
     return corpus_likeness.apply_quality_rules(docs, fitted_likeness(docs, tables.table("labels")))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Word phrases of each language that stand together more than by chance."""
+    return phrase_mining.mine_phrases(TableSource(spark, root).table("documents"))
+
+
+def source_word_use(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return source_divergence.source_divergence(TableSource(spark, root).table("documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    found = license_notices.license_notices(TableSource(spark, root).table("documents").select("doc_id", "text"))
+    names = F.filter("notices", lambda x: x["is_name"])
+    starts = F.transform(names, lambda x: x["first_word"].cast("long"))
+    return found.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), license_notices.labels_text(names).alias("base_labels"),
+        license_notices.labels_text(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda x: x["likeness"])), F.lit(0.0)).alias("score"),
+    )
