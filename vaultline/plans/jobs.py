@@ -18,6 +18,7 @@ from vaultline.plans import checks as C
 from vaultline.plans import loads as L
 from vaultline.plans import snapshots as S
 from vaultline.plans.recruiting import ENTITIES, Recruiting
+from vaultline.sources.landing import read_raw_table
 from vaultline.sources.storage import new_run_dir
 from vaultline.sources.tables import TableSource
 
@@ -322,12 +323,12 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: str = C.TODAY
     """
     run = new_run_dir(spark, "refresh")
     base = models(spark, source_dir)
-    summary = L.ingest_landing_folders(spark, _landing(spark, source_dir), run, "refresh")
+    summary = L.ingest_landing_folders(spark, _landing(spark, source_dir), run)
     landed = {}
     loaded = {row["table_name"] for row in summary.select("table_name").distinct().collect()}  # one per landing folder
     for t in sorted(loaded & set(ENTITIES)):
         raw = base.raw(t)
-        new = spark.read.parquet(f"{L.raw_root(run)}/{t}")
+        new = read_raw_table(spark, L.raw_root(run), t)
         cols = [F.col(c) if c in new.columns else F.lit(None).cast("string").alias(c) for c in raw.columns]
         landed[t] = raw.unionByName(new.select(*cols))
     r = base.with_raw(landed).persisted()

@@ -2,9 +2,9 @@
 
 A file stream over ``<landing>/*/*`` tracks in its checkpoint which files
 were already loaded, so each file loads exactly once across restarts and
-reruns; a rerun with no new file adds nothing. Each micro-batch is loaded
-by ``ingest_lines`` under its batch id, so a micro-batch replayed after a
-failure replaces its own output instead of adding to it.
+reruns; a rerun with no new file adds nothing. ``ingest_lines`` keeps its own
+record of loaded files, so a micro-batch replayed after a failure, or a file
+also loaded by another job, adds nothing either.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ def ingest_new_files(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(f"{landing_root.rstrip('/')}/*/*").select(F.col("_metadata.file_path").alias("path"), "value")
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_lines(spark, text_to_lines(batch), raw_root, quarantine_root, f"stream-{batch_id:010d}", root_name)
+    def load_batch(batch: DataFrame, _: int) -> None:
+        ingest_lines(spark, text_to_lines(batch), raw_root, quarantine_root, root_name)
 
     query = (
         files.writeStream.foreachBatch(load_batch)
