@@ -6,9 +6,10 @@ by level:
 
 * words are counted exactly, and texts stored as word hashes with gaps where
   a word is rare;
-* for each length, hashed counters of a fixed size bound every phrase's count
-  from above; phrases below the threshold there are out, as are all longer
-  ones that hold them;
+* for each length, phrases are counted by their hashes, and hashes below the
+  threshold are out, as are all longer phrases that hold them. A bitmap of a
+  fixed size carries the frequent hashes to the tasks; it may let a rare
+  phrase through, but never drops a frequent one;
 * the remaining candidates go into double-array tries of bounded size. Each
   is broadcast; tasks move the states of all text positions at once, one word
   deeper a step, and count the states they reach. Sums over the tasks are the
@@ -39,8 +40,12 @@ LONGEST = 5
 LEAST_COUNT = 100
 #: Phrases returned for each language.
 BEST = 2000
-#: Hashed counters are numbered with so many bits.
+#: Frequent hashes are looked up in a bitmap by so many of their bits (1 MB).
 SLOT_BITS = 23
+#: Counts are dealt over tasks by so many bits of their hashes.
+BLOCK_BITS = 12
+#: Hashes a task gathers before it adds up those that are equal.
+GATHERED = 4_000_000
 #: Phrases in one broadcast trie, some tens of MB at most.
 TRIE_PHRASES = 500_000
 
@@ -65,6 +70,12 @@ def _slots(codes: np.ndarray) -> np.ndarray:
     return (codes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 
+def _held(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has the slots of the hashes."""
+    slots = _slots(codes)
+    return (table[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _map(df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> DataFrame:
     """``df`` with every Arrow batch replaced by the columns ``step`` yields."""
 
@@ -99,7 +110,46 @@ def _slot_table(slots: DataFrame) -> np.ndarray:
     """Bitmap of the given slots, of one fixed size."""
     table = np.zeros(1 << SLOT_BITS, bool)
     table[slots.distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    return table
+    return np.packbits(table)
+
+
+def _frequent_hashes(coded: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], least: int) -> DataFrame:
+    """``slot`` of every hash that occurs ``least`` times or more.
+
+    Equal hashes are added up in each task, then by blocks of hashes, in
+    arrays rather than rows.
+    """
+
+    def count(batch: pa.RecordBatch) -> Iterator[dict]:
+        found, n = np.unique(hashes(batch), return_counts=True)
+        blocks, starts = np.unique(found >> np.uint64(64 - BLOCK_BITS), return_index=True)
+        ends = [*starts[1:], len(found)]
+        yield {
+            "block": pa.array(blocks.astype(np.int32)),
+            "hashes": pa.array([found[a:b].tobytes() for a, b in zip(starts, ends, strict=True)] if len(found) else [], pa.binary()),
+            "counts": pa.array([n[a:b].tobytes() for a, b in zip(starts, ends, strict=True)] if len(found) else [], pa.binary()),
+        }
+
+    def add(found: list[np.ndarray], n: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        every = np.concatenate(found)
+        order = np.argsort(every)
+        every = every[order]
+        first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+        return [every[first]], [np.add.reduceat(np.concatenate(n)[order], first) if len(first) else np.empty(0, np.int64)]
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n, gathered = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+        for batch in batches:
+            found.append(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64))
+            n.append(np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int64))
+            gathered += len(n[-1])
+            if gathered > GATHERED:
+                (found, n), gathered = add(found, n), 0
+        (found,), (n,) = add(found, n)
+        yield pa.RecordBatch.from_pydict({"slot": pa.array(np.unique(_slots(found[n >= least])))})
+
+    counted = _map(coded, count, "block int, hashes binary, counts binary")
+    return counted.repartition("block").mapInArrow(total, "slot int")
 
 
 def _code_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
@@ -113,7 +163,7 @@ def _code_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             found = _pieces(text)
             codes = _hashes(found, lang)
-            known = frequent.value[_slots(codes)] & (codes != _hashes([b"."], lang))
+            known = _held(frequent.value, codes) & (codes != _hashes([b"."], lang))
             beside = np.zeros(len(known) + 2, bool)
             beside[1:-1] = known
             codes[~(known & (beside[:-2] | beside[2:]))] = 0
@@ -133,7 +183,7 @@ def _joined(batch: pa.RecordBatch) -> np.ndarray:
 
 def _possible(codes: np.ndarray, tables: list[np.ndarray], upto: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length from 2: the places where a phrase that may be frequent
-    starts, and its hash. ``tables`` has the frequent slots by length."""
+    starts, and its hash. ``tables`` has the bitmaps by length."""
     whole, able = codes, codes != 0
     for size in range(2, upto + 1):
         whole = (whole[:-1] ^ (whole[:-1] >> np.uint64(31))) * _ODD + codes[size - 1 :]
@@ -141,27 +191,26 @@ def _possible(codes: np.ndarray, tables: list[np.ndarray], upto: int) -> Iterato
         places = np.flatnonzero(able)
         mixed = whole[places] * _ODD
         if size - 2 < len(tables):
-            held = tables[size - 2][_slots(mixed)]
+            held = _held(tables[size - 2], mixed)
             able[places[~held]] = False
             places, mixed = places[held], mixed[held]
         yield size, places, mixed
 
 
 def _candidates(coded: DataFrame, least: int) -> DataFrame:
-    """Every phrase, as word codes filled up with zeros, that no hashed
-    counter rules out."""
+    """Every phrase, as word codes filled up with zeros, that the
+    counts of hashes do not rule out."""
     context = coded.sparkSession.sparkContext
     tables: list[np.ndarray] = []
     for size in range(2, LONGEST + 1):
         held = context.broadcast(tables)
 
-        def count(batch: pa.RecordBatch, size: int = size, held=held) -> Iterator[dict]:
+        def hashes(batch: pa.RecordBatch, size: int = size, held=held) -> np.ndarray:
             *_, (_, _, mixed) = _possible(_joined(batch), held.value, size)
-            slots, n = np.unique(_slots(mixed), return_counts=True)
-            yield {"slot": pa.array(slots), "n": pa.array(n)}
+            return mixed
 
-        counted = _map(coded, count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-        tables = [*tables, _slot_table(counted.where(F.col("n") >= least).select("slot"))]
+        tables = [*tables, _slot_table(_frequent_hashes(coded, hashes, least))]
+        held.unpersist()
     held = context.broadcast(tables)
 
     def spell(batch: pa.RecordBatch) -> Iterator[dict]:

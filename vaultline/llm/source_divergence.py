@@ -14,10 +14,12 @@ term; all sums are exact.
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,12 +36,26 @@ TILE_TERMS = 4096
 
 _BILLION = 1_000_000_000
 _MARK = "\x00"
+_BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def terms(text: Column) -> Column:
-    """Runs of ASCII letters and non-ASCII characters, A-Z in lower case."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lower, r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"), "")
+def marked_terms(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``terms``: runs of ASCII letters and non-ASCII
+    characters, A-Z in lower case, each followed by its language."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang, source, text = batch.columns
+            found = pc.split_pattern_regex(pc.ascii_lower(text), _BETWEEN)
+            words, row = pc.list_flatten(found), pc.list_parent_indices(found)
+            real = pc.not_equal(words, "")
+            words, row = words.filter(real), row.filter(real)
+            ends = np.cumsum(np.bincount(row.to_numpy(), minlength=len(batch)))
+            marked = pc.binary_join_element_wise(words, lang.take(row), _MARK)
+            terms = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), marked)
+            yield pa.RecordBatch.from_arrays([lang, source, terms], names=["lang", "source", "terms"])
+
+    return docs.select("lang", "source", "text").mapInArrow(split, "lang string, source string, terms array<string>")
 
 
 def _whole(value: Column) -> Column:
@@ -59,7 +75,7 @@ def _distance(p: Column, q: Column) -> Column:
 def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """Occurrences of every kept term in every source that has it, as ``lang,
     source, at, n``, and the vocabulary, as ``at, lang, term``."""
-    marked = docs.select("lang", "source", F.transform(terms(F.col("text")), lambda t: F.concat(t, F.lit(_MARK), "lang")).alias("terms"))
+    marked = marked_terms(docs)
     fitted = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=2**31 - 1).fit(marked)
     vectors = fitted.transform(marked).select("lang", "source", F.unwrap_udt("vector").alias("v"))
     entries = vectors.select("lang", "source", F.inline(F.arrays_zip(F.col("v.indices").alias("at"), F.col("v.values").alias("n"))))

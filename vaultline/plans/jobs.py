@@ -16,8 +16,10 @@ from vaultline.operators.quality import union_all
 from vaultline.plans import analytics as A
 from vaultline.plans import checks as C
 from vaultline.plans import loads as L
+from vaultline.plans import published, refresh
 from vaultline.plans import snapshots as S
 from vaultline.plans.recruiting import ENTITIES, Recruiting
+from vaultline.plans.refresh import landed_rows
 from vaultline.sources.landing import read_raw_table
 from vaultline.sources.storage import new_run_dir
 from vaultline.sources.tables import TableSource
@@ -311,7 +313,34 @@ def snapshot_hard_deletes(spark: SparkSession, source_dir: str, store: str | Non
     return S.snapshot_hard_deletes(models(spark, source_dir), store or new_run_dir(spark, "snapshots"))
 
 
+def resume_interview_snapshot(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Continue the interview snapshot with landed files, and list what each
+    of them changed. With the ``warehouse`` of an earlier call, only new
+    files are applied."""
+    r = models(spark, source_dir)
+    warehouse = warehouse or new_run_dir(spark, "warehouse")
+    L.ingest_landing_folders(spark, _landing(spark, source_dir), warehouse)
+    return S.resume_interview_snapshot(r, landed_rows(r, warehouse, "interviews"), f"{warehouse}/snapshots/interviews")
+
+
+def candidate_pipeline_snapshot_diff(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    return S.candidate_pipeline_snapshot_diff(models(spark, source_dir), store or new_run_dir(spark, "snapshots"))
+
+
 # ----- the whole warehouse ---------------------------------------------------
+def publish_models(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild every model under its lasting name, and list them as another
+    session sees them."""
+    return published.publish_models(models(spark, source_dir), warehouse or new_run_dir(spark, "warehouse"))
+
+
+def refresh_from_landing(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Carry the warehouse forward with landed files, and list each entity
+    whose current version changed. Files that ``warehouse`` has loaded before
+    are not loaded again."""
+    return refresh.refresh_from_landing(models(spark, source_dir), _landing(spark, source_dir), warehouse or new_run_dir(spark, "warehouse"))
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str, as_of: str = C.TODAY + " 00:00:00") -> DataFrame:
     """Load landed files, then rebuild and check the whole warehouse.
 

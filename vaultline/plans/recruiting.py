@@ -98,6 +98,10 @@ class Recruiting:
             return self
         return Recruiting(self.spark, self.read, self.strict, self.hot_key_rows, True, dict(self._mappings))
 
+    def with_histories(self, histories: Mapping[str, DataFrame]) -> Recruiting:
+        """The same models, built on histories that are written already."""
+        return Recruiting(self.spark, self.read, self.strict, self.hot_key_rows, self.persist, dict(self._mappings), dict(histories))
+
     # ----- raw and staged -------------------------------------------------
     def raw(self, table: str) -> DataFrame:
         return self.read(table)
