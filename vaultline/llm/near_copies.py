@@ -6,14 +6,16 @@ reaches a threshold. The join is exact:
 * equal sets are one node, so groups of copies cost one row;
 * linked sets share one of the first shingles in a common order (rare ones
   first), so only sets that meet there are compared;
-* sizes must lie in neighbouring bands, and a bitmap of hashed shingles
-  bounds the overlap from above before the sorted arrays are intersected;
+* there they meet in tiles of neighbouring size bands, and a bitmap of hashed
+  shingles bounds the overlap from above before the sorted arrays are
+  intersected;
 * within a shingle's group, sets are first compared with a typical member and
   a few drawn ones; pairs already connected through them need no comparison.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from vaultline.llm.components import connected_components
 from vaultline.llm.frames import broadcast_if_small
+from vaultline.llm.hash_counts import frequent_hashes
 from vaultline.sources.storage import materialize
 
 #: Words in a shingle.
@@ -32,15 +35,16 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 75
 #: Times that further pivots are drawn before the rest is compared in full.
 PIVOT_ROUNDS = 1
-#: Hashed counters for shingle frequencies: one table of fixed size.
-COUNTERS = 1 << 20
-#: Counters sent and added together.
-COUNTER_BLOCK = 1 << 12
+#: Documents from which a shingle counts as common.
+COMMON = 4
+#: Common shingles are looked up by so many of their bits (4 MB).
+RARITY_BITS = 22
 #: Bits in a set's bitmap for each of its shingles, at least.
 BITS_PER_SHINGLE = 2
 
 #: Odd multiplier whose powers weigh the words of a shingle by place.
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(0xFFFFFFFF00000000)
 
 
 def shingle_set(text: str, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -79,35 +83,29 @@ def _texts(batch: pa.RecordBatch) -> list:
     return [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
 
 
+def _rarity_slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+
+
 def _frequency_classes(docs: DataFrame) -> np.ndarray:
-    """For each hashed counter, how far its shingles' document count lies
-    above the mean, in powers of two. Counted over all documents."""
+    """How many documents have a shingle, in powers of two, by its slot; 0 for
+    shingles of few documents. All shingles of all documents are counted, by
+    half of their bits. Where common shingles share a slot, the higher count
+    stands: any order of shingles that all documents follow gives the same
+    links."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
-            for text in _texts(batch):
-                counts[(shingle_set(text) % np.uint64(COUNTERS)).astype(np.int64)] += 1  # at most once a text
-        rows = counts.reshape(-1, COUNTER_BLOCK)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows])], names=["block", "counts"])
+    def halves(batch: pa.RecordBatch) -> np.ndarray:
+        sets = [shingle_set(text) & _HALF for text in _texts(batch)]
+        return np.concatenate(sets) if sets else np.empty(0, np.uint64)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = sums.setdefault(block, np.zeros(COUNTER_BLOCK, np.int64))
-                own += np.frombuffer(counts, np.uint32)
-        for block, own in sums.items():
-            slots = np.arange(COUNTER_BLOCK, dtype=np.int32) + np.int32(block * COUNTER_BLOCK)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(own)], names=["slot", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "block int, counts binary")
-    totals = materialize(counted.repartition("block").mapInArrow(add, "slot int, n long"), "shingle-counts")
-    mean = (totals.agg(F.sum("n")).first()[0] or 0) / COUNTERS
-    often = totals.where(F.col("n") > 2 * mean).toPandas()  # at most half of the counters
-    classes = np.zeros(COUNTERS, np.uint8)
-    classes[often["slot"].to_numpy(np.int64)] = np.log2(often["n"].to_numpy(float) / max(mean, 1e-9)).astype(np.uint8)
-    return classes
+    def classes(found: np.ndarray, n: np.ndarray) -> dict[str, pa.Array]:
+        return {"slot": pa.array(_rarity_slots(found).astype(np.int32)), "class": pa.array(np.log2(n).astype(np.int32))}
+
+    common = frequent_hashes(docs.select("text"), halves, COMMON, classes, "slot int, class int")
+    highest = common.groupBy("slot").agg(F.max("class").alias("class")).toArrow()  # one row per slot at most
+    table = np.zeros(1 << RARITY_BITS, np.uint8)
+    table[highest["slot"].to_numpy()] = highest["class"].to_numpy()
+    return table
 
 
 _SET_SCHEMA = "doc_id {id}, text_key long, n_shingles long, set_id long, prefix array<long>, bitmap array<long>"
@@ -129,7 +127,7 @@ def _described_sets(docs: DataFrame, id_type: str) -> DataFrame:
                 ids.append(_set_id(s) if n else None)
                 # A linked set shares at least this many shingles, so it has one of the others' first ones.
                 least = -(-n * LINK_PERCENT // 100)
-                order = np.lexsort((s, rarity[(s % np.uint64(COUNTERS)).astype(np.int64)]))
+                order = np.lexsort((s, rarity[_rarity_slots(s)]))
                 prefixes.append(s[order[: n - least + 1]].view(np.int64) if n else s.view(np.int64))
                 bitmaps.append(_bitmap(s) if n else s.view(np.int64))
             arrays = [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
@@ -210,13 +208,25 @@ def _unsettled(entries: DataFrame, found: DataFrame) -> DataFrame:
     return materialize(placed.join(keys.select("key"), "key", "left_semi"), "open-shingles")
 
 
-def _candidates(entries: DataFrame, others: DataFrame) -> DataFrame:
-    """Pairs of unconnected sets that meet in a shingle and can be linked: at
-    the first shingle they share, as many must be left in both as a link
-    needs in common."""
-    x, y = entries.alias("x"), others.alias("y")
+def _size_band(n: Column) -> Column:
+    """Bands of sizes; sets that can be linked lie in one or in neighbours."""
+    return F.floor(F.log(n) / math.log(100 / LINK_PERCENT)).cast("int")
+
+
+def _candidates(entries: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Pairs of unconnected sets that meet in a shingle and can be linked,
+    between ``entries`` and ``others`` or, without these, among ``entries``.
+
+    A tile is a shingle and a size band: entries meet others of their own band
+    and of its neighbours alone. At the first shingle they share, as many must
+    be left in both as a link needs in common.
+    """
+    x = entries.withColumn("band", _size_band(F.col("n"))).alias("x")
+    bands = [_size_band(F.col("n")) + i for i in (-1, 0, 1)]
+    y = (entries if others is None else others).withColumn("band", F.explode(F.array(*bands))).alias("y")
     enough = (100 + LINK_PERCENT) * F.least("x.rest", "y.rest") >= LINK_PERCENT * (F.col("x.n") + F.col("y.n"))
-    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.c") != F.col("y.c")) & enough)
+    once = F.lit(True) if others is not None else F.col("x.set_id") < F.col("y.set_id")
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.band") == F.col("y.band")) & (F.col("x.c") != F.col("y.c")) & once & enough)
     return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
 
 
@@ -264,7 +274,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     # What pivots have not connected is compared in full.
     found = materialize(connected_components(links), "components")
     unsettled = _unsettled(unsettled, found)
-    links = links.unionAll(_linked(_candidates(unsettled, unsettled), sets, docs))
+    links = links.unionAll(_linked(_candidates(unsettled), sets, docs))
     found = connected_components(links)
 
     grouped = described.drop("prefix", "bitmap").join(found, described["set_id"] == found["node"], "left").withColumn(

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from vaultline.llm.hash_counts import frequent_hashes
 from vaultline.sources.storage import materialize
 
 #: Longest phrase, in words.
@@ -42,10 +43,6 @@ LEAST_COUNT = 100
 BEST = 2000
 #: Frequent hashes are looked up in a bitmap by so many of their bits (1 MB).
 SLOT_BITS = 23
-#: Counts are dealt over tasks by so many bits of their hashes.
-BLOCK_BITS = 12
-#: Hashes a task gathers before it adds up those that are equal.
-GATHERED = 4_000_000
 #: Phrases in one broadcast trie, some tens of MB at most.
 TRIE_PHRASES = 500_000
 
@@ -109,49 +106,10 @@ def count_words(texts: DataFrame) -> DataFrame:
 def _slot_table(slots: DataFrame) -> np.ndarray:
     """Bitmap of the given slots, of one fixed size."""
     table = np.zeros(1 << SLOT_BITS, bool)
-    table[slots.distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    table[slots.distinct().toArrow()["slot"].to_numpy()] = True
     return np.packbits(table)
 
 
-def _frequent_hashes(coded: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], least: int) -> DataFrame:
-    """``slot`` of every hash that occurs ``least`` times or more.
-
-    Equal hashes are added up in each task, then by blocks of hashes, in
-    arrays rather than rows.
-    """
-
-    def count(batch: pa.RecordBatch) -> Iterator[dict]:
-        found, n = np.unique(hashes(batch), return_counts=True)
-        blocks, starts = np.unique(found >> np.uint64(64 - BLOCK_BITS), return_index=True)
-        ends = [*starts[1:], len(found)]
-        yield {
-            "block": pa.array(blocks.astype(np.int32)),
-            "hashes": pa.array([found[a:b].tobytes() for a, b in zip(starts, ends, strict=True)] if len(found) else [], pa.binary()),
-            "counts": pa.array([n[a:b].tobytes() for a, b in zip(starts, ends, strict=True)] if len(found) else [], pa.binary()),
-        }
-
-    def add(found: list[np.ndarray], n: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        every = np.concatenate(found)
-        order = np.argsort(every)
-        every = every[order]
-        first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
-        return [every[first]], [np.add.reduceat(np.concatenate(n)[order], first) if len(first) else np.empty(0, np.int64)]
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n, gathered = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
-        for batch in batches:
-            found.append(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64))
-            n.append(np.frombuffer(b"".join(batch.column(2).to_pylist()), np.int64))
-            gathered += len(n[-1])
-            if gathered > GATHERED:
-                (found, n), gathered = add(found, n), 0
-        (found,), (n,) = add(found, n)
-        yield pa.RecordBatch.from_pydict({"slot": pa.array(np.unique(_slots(found[n >= least])))})
-
-    counted = _map(coded, count, "block int, hashes binary, counts binary")
-    return counted.repartition("block").mapInArrow(total, "slot int")
-
-
 def _code_texts(texts: DataFrame, words: DataFrame) -> DataFrame:
     """``codes`` of every text with neighbouring frequent words: their
     numbers in order, 0 for one or more others in between."""
@@ -209,7 +167,8 @@ def _candidates(coded: DataFrame, least: int) -> DataFrame:
             *_, (_, _, mixed) = _possible(_joined(batch), held.value, size)
             return mixed
 
-        tables = [*tables, _slot_table(_frequent_hashes(coded, hashes, least))]
+        slots = frequent_hashes(coded, hashes, least, lambda found, _: {"slot": pa.array(np.unique(_slots(found)))}, "slot int")
+        tables = [*tables, _slot_table(slots)]
         held.unpersist()
     held = context.broadcast(tables)
 
@@ -302,10 +261,10 @@ def count_phrases(coded: DataFrame, phrases: DataFrame) -> DataFrame:
     tries = max(1, math.ceil(phrases.count() / TRIE_PHRASES))
     counted = None
     for part in range(tries):
-        own = phrases.where(F.pmod(F.xxhash64(*_WORDS), F.lit(tries)) == part).toPandas()
-        if own.empty:
+        own = phrases.where(F.pmod(F.xxhash64(*_WORDS), F.lit(tries)) == part).toArrow()
+        if not own.num_rows:
             continue
-        trie = PhraseTrie.of(own.to_numpy(np.int64).view(np.uint64))
+        trie = PhraseTrie.of(np.stack([own[w].to_numpy() for w in _WORDS], 1).view(np.uint64))
         held = spark.sparkContext.broadcast(trie)
 
         def count(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
@@ -314,7 +273,7 @@ def count_phrases(coded: DataFrame, phrases: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"state": pa.array(some), "n": pa.array(reached[some])})
 
         sums = coded.mapInArrow(count, "state long, n long").groupBy("state").agg(F.sum("n").alias("n"))
-        ends = spark.createDataFrame(pa.Table.from_pandas(own.assign(state=trie.ends), preserve_index=False))
+        ends = spark.createDataFrame(own.append_column("state", pa.array(trie.ends)))
         found = materialize(ends.join(sums, "state").drop("state"), "phrase-counts")
         counted = found if counted is None else counted.unionAll(found)
     return phrases.withColumn("n", F.lit(0).cast("long")).limit(0) if counted is None else counted
