@@ -29,8 +29,10 @@ def _by_text(docs: DataFrame, results: DataFrame):
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules. Empty texts fail."""
     ratios = jobs.fitted_likeness(docs, TableSource(spark, sf_dir).table("labels"))
-    rows = docs.select(F.struct("*").alias("_row"), "text")
-    return corpus_likeness.apply_quality_rules(rows, ratios).where("kept").select("_row.*")
+    texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), "text")
+    failed = corpus_likeness.apply_quality_rules(texts, ratios).where("not kept").select("_id", "_key")
+    failed = broadcast_if_small(materialize(failed, "failed-rules"))
+    return docs.join(failed, _by_text(docs, failed), "left_anti")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
