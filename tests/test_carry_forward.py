@@ -5,9 +5,10 @@ All candidates and interviews in the tests are made up.
 
 from pyspark.sql import functions as F
 
-from tests.fixtures import candidate, interview, models
+from tests.fixtures import candidate, employee, interview, micros, models
 from vaultline.plans import jobs
 from vaultline.plans import snapshots as S
+from vaultline.plans.analytics import attribute_change_log
 from vaultline.plans.recruiting import ENTITIES
 
 
@@ -105,3 +106,19 @@ def test_landed_interviews_continue_the_snapshot_in_name_order(spark, scratch):
     assert run(landed(interviews_0=old, interviews_0_again=old)) == want
     want += [("interviews_9", "closed", "1", "REQUESTED", 7, 9), ("interviews_9", "opened", "1", "SCHEDULED", 9, None), ("interviews_9", "opened", "4", "DRAFT", 1, None)]
     assert run(landed(interviews_0=old, interviews_0_again=old, interviews_9=new)) == want
+
+
+def test_change_log_lists_each_differing_attribute(spark):
+    rows = [
+        interview(1, "i1", "DRAFT", "2024-01-01"), interview(2, "i1", "DRAFT", "2024-01-02"), interview(4, "i2", "DRAFT", "2024-01-01"),
+        interview(3, "i1", "draft", "2024-01-03", logged="0", location=None), interview(5, None, "COMPLETED", "2024-01-04"),
+    ]
+    people = [employee(1, "e1", "2024-01-01"), employee(2, "e1", "2024-01-02", work_end_micros=micros("2024-03-10 02:30:00.5"))]
+    r = models(spark, interviews=rows, employees=people)
+    got = sorted(tuple(x) for x in attribute_change_log(r, ["interviews", "employees"]).drop("changed_at").collect())
+    assert got == [
+        ("employees", "e1", "2", "work_end_date", None, "2024-03-10 02:30:00.500000"),
+        ("interviews", "i1", "3", "location", "ZOOM", None),
+        ("interviews", "i1", "3", "logged", "true", "false"),
+        ("interviews", "i1", "3", "status", "DRAFT", "draft"),
+    ]

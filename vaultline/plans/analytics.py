@@ -440,3 +440,85 @@ def expected_rows_diff(r: Recruiting) -> DataFrame:
     ]
     newest = first_per_key(raw, "candidate_id", order).select(F.col("_offset").alias("offset"), *cols[1:])
     return Q.expected_rows_diff(r.latest("candidates"), newest, cols)
+
+
+# ----- audits and durations ---------------------------------------------------
+def _as_text(column: str, data_type: str):
+    """Value as text; times with six decimals, whatever the session zone."""
+    text = F.col(column).cast("string")
+    if not data_type.startswith("timestamp"):
+        return text
+    return F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")
+
+
+def attribute_change_log(r: Recruiting, tables: list[str] = RAW_TABLES) -> DataFrame:
+    """Every attribute change of every entity: one row per history row and
+    staged column that differs from the version before."""
+    logs = []
+    for t in tables:
+        rows, order = r.staged(t)
+        key = ENTITIES[t].key
+        compared = [c for c in r.columns(t) if c not in (key, "offset", "created_at", "updated_at")]
+        types = dict(rows.dtypes)
+        texts = rows.withColumn("_texts", F.array(*[_as_text(c, types[c]) for c in compared]))
+        pairs = with_previous(texts, key, order, "updated_at", "_texts", "_before", hot_key_rows=r.hot_key_rows).where("_before is not null")
+        columns = F.arrays_zip(F.array(*[F.lit(c) for c in compared]).alias("column_name"), F.col("_before").alias("old_value"), F.col("_texts").alias("new_value"))
+        changed = F.filter(columns, lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+        logs.append(pairs.select(F.lit(t).alias("table_name"), F.col(key).alias("entity_key"), "offset", F.col("updated_at").alias("changed_at"), F.inline(changed)))
+    return union_all(logs)
+
+
+INTERVIEW_STATUSES = ("DRAFT", "REQUESTED", "SCHEDULED", "IN_PROGRESS", "PENDING_FEEDBACK", "COMPLETED", "CANCELLED")
+
+
+def _repeated_offsets(raw: DataFrame) -> DataFrame:
+    """Per file, the rows whose offset stood in the same file or an earlier one."""
+    files = raw.groupBy("_offset", "_file").agg(F.count("*").alias("n")).withColumn("load", _file_micros())
+    earliest = F.min("load").over(Window.partitionBy("_offset"))  # one row per file at most
+    return files.withColumn("earlier", earliest).where("n > 1 or earlier < load").select("_file", "n")
+
+
+def batch_defects(r: Recruiting) -> DataFrame:
+    """Bad rows by the batch file that brought them: ``table_name, file_name,
+    defect, record_count``."""
+    found = []
+
+    def add(table: str, defect: str, rows: DataFrame) -> None:
+        counted = rows.groupBy(F.col("_file").alias("file_name")).agg(F.sum("n").alias("record_count"))
+        found.append(counted.select(F.lit(table).alias("table_name"), "file_name", F.lit(defect).alias("defect"), "record_count"))
+
+    one = F.lit(1).alias("n")
+    for t in RAW_TABLES:
+        add(t, "missing_id", r.raw(t).where(F.col(ENTITIES[t].source_key).isNull()).select("_file", one))
+        add(t, "duplicated_offset", _repeated_offsets(r.raw(t)))
+    parents = {"job_function_id": ("job_functions", "job_function_id", "unknown_job_function"), "primary_skill_id": ("skills", "id", "unknown_skill")}
+    for t in ("candidates", "employees"):
+        for column, (parent, key, defect) in parents.items():
+            # A value is looked up once per file, so a frequent one is no burden.
+            values = r.raw(t).where(F.col(column).isNotNull()).groupBy("_file", F.col(column).alias("_value")).agg(F.count("*").alias("n"))
+            add(t, defect, values.join(r.raw(parent).select(F.col(key).alias("_value")), "_value", "left_anti"))
+    add("interviews", "wrong_status", r.raw("interviews").where(~F.col("status").isin(*INTERVIEW_STATUSES)).select("_file", one))
+    return union_all(found)
+
+
+def interview_time_to_fill(r: Recruiting) -> DataFrame:
+    """Exact median minutes from creation to completion, by month and the
+    interviewer's job function.
+
+    Interviews are counted by their minutes first, so that a group of any
+    size comes down to its distinct values.
+    """
+    fact = r.fct_interview().where("created_datetime is not null and feedback_provided_datetime is not null")
+    functions = r.dim_employee().select(F.col("_offset").alias("interviewer_offset"), "job_function_id").where("interviewer_offset is not null").distinct()
+    filled = fact.join(functions, "interviewer_offset", "left").select(
+        F.trunc("created_date", "month").alias("month"), "job_function_id",
+        units_between("created_datetime", "feedback_provided_datetime", "minute").alias("minutes"))
+    values = filled.groupBy("month", "job_function_id", "minutes").agg(F.count("*").alias("n"))
+    group = Window.partitionBy("month", "job_function_id")
+    ranked = values.withColumns({"last": F.sum("n").over(group.orderBy("minutes")), "all": F.sum("n").over(group)})
+    lower, upper = F.floor((F.col("all") + 1) / 2), F.floor(F.col("all") / 2) + 1
+
+    def at(rank):
+        return F.max(F.when((F.col("last") - F.col("n") < rank) & (rank <= F.col("last")), F.col("minutes")))
+
+    return ranked.groupBy("month", "job_function_id").agg(F.max("all").alias("interviews"), ((at(lower) + at(upper)) / 2).alias("median_minutes"))

@@ -247,3 +247,31 @@ expected AS ({_NEWEST_PER_CANDIDATE})
 SELECT 'unexpected' AS side, * FROM (SELECT * FROM actual EXCEPT ALL SELECT * FROM expected) a
 UNION ALL
 SELECT 'missing', * FROM (SELECT * FROM expected EXCEPT ALL SELECT * FROM actual) m"""
+
+INTERVIEW_TIME_TO_FILL_SQL = f"""
+WITH f AS ({R.FCT_INTERVIEW_SQL}), e AS (SELECT DISTINCT _offset, job_function_id FROM ({R.DIM_EMPLOYEE_SQL}))
+SELECT CAST(date_trunc('month', f.created_date) AS DATE) AS month, e.job_function_id, count(*) AS interviews,
+       CAST(median(date_diff('minute', f.created_datetime, f.feedback_provided_datetime)) AS DOUBLE) AS median_minutes
+FROM f LEFT JOIN e ON e._offset = f.interviewer_offset
+WHERE f.created_datetime IS NOT NULL AND f.feedback_provided_datetime IS NOT NULL
+GROUP BY ALL"""
+
+_DEFECTS = []
+for _table, _key in _KEYS:
+    _DEFECTS.append(f"SELECT '{_table}' AS table_name, _file AS file_name, 'missing_id' AS defect FROM {_table} WHERE {_key} IS NULL")
+    _DEFECTS.append(f"""
+SELECT '{_table}', a._file, 'duplicated_offset' FROM (SELECT *, {_LOAD} AS load, row_number() OVER () AS n FROM {_table}) a
+WHERE EXISTS (SELECT 1 FROM (SELECT *, {_LOAD} AS load, row_number() OVER () AS n FROM {_table}) b
+              WHERE b._offset = a._offset AND b.n <> a.n AND (b._file = a._file OR b.load < a.load))""")
+for _table in ("candidates", "employees"):
+    for _column, _parent, _key, _defect in (("job_function_id", "job_functions", "job_function_id", "unknown_job_function"),
+                                            ("primary_skill_id", "skills", "id", "unknown_skill")):
+        _DEFECTS.append(f"""
+SELECT '{_table}', _file, '{_defect}' FROM {_table} c
+WHERE {_column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {_parent} p WHERE p.{_key} = c.{_column})""")
+_DEFECTS.append("""
+SELECT 'interviews', _file, 'wrong_status' FROM interviews
+WHERE status NOT IN ('DRAFT', 'REQUESTED', 'SCHEDULED', 'IN_PROGRESS', 'PENDING_FEEDBACK', 'COMPLETED', 'CANCELLED')""")
+
+BATCH_DEFECTS_SQL = f"""
+SELECT table_name, file_name, defect, count(*) AS record_count FROM ({' UNION ALL '.join(_DEFECTS)}) GROUP BY ALL"""

@@ -278,6 +278,18 @@ def expected_rows_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.expected_rows_diff(models(spark, source_dir))
 
 
+def attribute_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.attribute_change_log(models(spark, source_dir))
+
+
+def batch_defects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.batch_defects(models(spark, source_dir))
+
+
+def interview_time_to_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.interview_time_to_fill(models(spark, source_dir))
+
+
 # ----- loads and snapshots ---------------------------------------------------
 def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return TableSource(spark, source_dir).table(LANDING_TABLE)
