@@ -4,6 +4,7 @@ All texts, pages and credentials are made up for the tests.
 """
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -151,3 +152,17 @@ def test_quotes_become_reply_order(spark):
         (2, None): ("", None, None, 0, 0, 0),
     }
     assert link_quotes(spark.createDataFrame([], "conv_id long, turn long, text string")).count() == 0
+
+
+def test_odd_markup_does_not_stop_a_page():
+    assert main_text("<p>a<![foo[b]]></p><p>c</p>") == "a\nc"
+    assert main_text(f"<form action='/'><div>{BODY}</div><div>Name <input></div></form>") == f"{TEXT}\nName"
+    assert main_text("<form><label>User</label> name <input></form>") == ""
+    assert main_text(f"<body><header><h1>Title</h1><nav>Menu</nav>Site</header><main>{BODY}</main></body>") == f"Title\n{TEXT}"
+    assert main_text(f"<body><header><h1>Site</h1></header><main><h2>Title</h2>{BODY}</main></body>") == f"Title\n{TEXT}"
+
+
+def test_deep_nesting_takes_linear_time():
+    started = time.process_time()
+    text = main_text("".join(f'<div class="{"ad" if i % 2 else "part"}">line {i} of this page' for i in range(10_000)))
+    assert text.startswith("line 0 of") and time.process_time() - started < 1

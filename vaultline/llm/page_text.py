@@ -7,12 +7,15 @@ article element that holds nearly all of it, or else the smallest section
 that holds all of it, is the content region. All its lines are kept, short
 ones too, and so are the headings beside it. Menus, notices, adverts, forms
 and comments are left out by their element or by the words in its class or
-id, unless the article itself stands in an element with such a word.
+id, unless the article itself stands in an element with such a word or in a
+form around the page. An article without a title gets that of the page header.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -28,16 +31,18 @@ REGION_SHARE = 0.9
 
 #: Elements that never hold article text.
 _LEFT_OUT = frozenset(
-    "head title script style noscript template nav header footer aside form button select textarea iframe svg object dialog menu".split()
+    "head title script style noscript template nav footer aside button select textarea iframe svg object dialog menu".split()
 )
 #: Elements whose start and end break a line.
 _BLOCKS = frozenset(
     "address article blockquote body br caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li "
     "main ol p pre section summary table tbody tfoot thead tr ul".split()
-) | _LEFT_OUT
+) | _LEFT_OUT | {"form", "header"}
 #: Elements that can be a content region.
 _SECTIONS = frozenset("body article main section div td".split())
 _ARTICLES = ("article", "main")
+#: A form with one of these stands around text, and perhaps around the whole page.
+_PROSE = frozenset("p article main".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose id can name a part of the page; ids of others are link targets in a text.
 _NAMED_PARTS = _SECTIONS | frozenset("ul ol dl table".split())
@@ -53,9 +58,7 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 def _is_left_out(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
     """Whether the element never holds article text, whatever its size."""
-    if tag == "header" and in_article:
-        return False  # an article's own header holds its title
-    return tag in _LEFT_OUT or (any(k == "hidden" for k, _ in attrs) and (in_article or tag not in ("html", "body", *_ARTICLES)))
+    return tag in _LEFT_OUT or tag == "label" or (any(k == "hidden" for k, _ in attrs) and (in_article or tag not in ("html", "body", *_ARTICLES)))
 
 
 def _words(name: str) -> list[str]:
@@ -64,7 +67,10 @@ def _words(name: str) -> list[str]:
 
 def _mark(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> str | None:
     """None if no word marks the element as an aside. Otherwise the id if
-    only that marks it and says more than the word, or an empty string."""
+    only that marks it and says more than the word, or an empty string.
+    An article's own header holds its title and is no aside."""
+    if tag == "form" or (tag == "header" and not in_article):
+        return ""
     if tag in ("html", "body", *_ARTICLES) and not in_article:
         return None
     of = {k: _words(v or "") for k, v in attrs if k in ("class", "id", "role")}
@@ -79,34 +85,54 @@ def _mark(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> st
 class _Line(NamedTuple):
     text: str
     tags: int
-    sections: tuple[int, ...]
-    marks: tuple[int, ...]
+    section: int
+    mark: int
     heading: str
 
 
 class _Lines(HTMLParser):
-    """Collects the lines outside left-out elements, with the sections and
-    the marked elements around them, outermost first."""
+    """Collects the lines outside left-out elements, each with the number of
+    the innermost section and marked element around it. ``section_in`` and
+    ``mark_in`` lead from there outwards; 0 is the page. Inner elements have
+    larger numbers than those around them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, int]] = []  # tag, left out, section number or 0, mark number or 0
-        self.sections: dict[int, str] = {0: ""}
-        self.marks: dict[int, str] = {0: ""}
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, left out, section and mark around it
+        self.open_tags: Counter[str] = Counter()
+        self.section = self.mark = 0
+        self.sections, self.section_in, self.in_article = [""], [0], [False]
+        self.marks, self.mark_in, self.form = [""], [0], [0]  # form: the mark of the form around a mark
+        self.headers: set[int] = set()
+        self.bare_forms: set[int] = set()
         self.lines: list[_Line] = []
         self.text: list[str] = []
         self.tags = 0
         self.skipped = 0
         self.heading = ""
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![`` starts a comment up to the next ``>``, as in browsers."""
+        return self.parse_bogus_comment(i, report)
+
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            around = [tuple(x[i] for x in self.open if x[i]) for i in (2, 3)]
-            self.lines.append(_Line(text, self.tags, *around, self.heading))
+            self.lines.append(_Line(text, self.tags, self.section, self.mark, self.heading))
             self.tags = 0
         self.text = []
 
+    def _enter_mark(self, tag: str, mark: str) -> None:
+        number = len(self.marks)
+        self.marks.append(mark)
+        self.mark_in.append(self.mark)
+        self.form.append(number if tag == "form" else self.form[self.mark])
+        if tag == "form":
+            self.bare_forms.add(number)
+        elif tag == "header":
+            self.headers.add(number)
+        self.mark = number
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_line()
@@ -116,41 +142,63 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in _EMPTY:
             return
-        in_article = any(self.sections[x[2]] in _ARTICLES for x in self.open)
+        if tag in _PROSE:
+            self.bare_forms.discard(self.form[self.mark])
+        in_article = self.in_article[self.section]
         left_out = _is_left_out(tag, attrs, in_article)
         mark = None if left_out or self.skipped else _mark(tag, attrs, in_article)
         if not (left_out or mark is not None or tag in _SECTIONS or self.skipped):
             return  # only sections, marked and left-out parts need their end
         if mark is not None and tag not in _BLOCKS:
             self.end_line()
-        section = len(self.sections) if tag in _SECTIONS else 0
-        if section:
-            self.sections[section] = tag
-        number = 0 if mark is None else len(self.marks)
-        if number:
-            self.marks[number] = mark
-        self.open.append((tag, left_out, section, number))
+        self.open.append((tag, left_out, self.section, self.mark))
+        self.open_tags[tag] += 1
         self.skipped += left_out
+        if tag in _SECTIONS:
+            self.sections.append(tag)
+            self.section_in.append(self.section)
+            self.in_article.append(in_article or tag in _ARTICLES)
+            self.section = len(self.sections) - 1
+        if mark is not None:
+            self._enter_mark(tag, mark)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_line()
             self.heading = ""
         self.tags += 1
-        if any(x[0] == tag for x in self.open):
-            if tag not in _BLOCKS and any(x[3] for x in self.open if x[0] == tag):
+        closed = "" if self.open_tags[tag] else tag
+        while closed != tag:
+            closed, left_out, section, mark = self.open.pop()
+            if mark != self.mark:
                 self.end_line()
-            while True:
-                closed, left_out, _, _ = self.open.pop()
-                self.skipped -= left_out
-                if closed == tag:
-                    break
+            self.open_tags[closed] -= 1
+            self.skipped -= left_out
+            self.section, self.mark = section, mark
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.text.append(data)
 
 
+def _around(number: int, outer: list[int]) -> set[int]:
+    """The element, those around it and the page."""
+    found = {0}
+    while number:
+        found.add(number)
+        number = outer[number]
+    return found
+
+
+def _innermost(chosen: Container[int], outer: list[int]) -> list[int]:
+    """For every element the innermost chosen one among itself and those
+    around it; 0 if there is none."""
+    found = [0] * len(outer)
+    for n in range(1, len(outer)):
+        found[n] = n if n in chosen else found[outer[n]]
+    return found
+
+
 def _dense(lines: list[_Line]) -> np.ndarray:
     """Lines whose smoothed text-to-tag ratio reaches one standard deviation."""
     ratios = np.array([len(text) / max(tags, 1) for text, tags, *_ in lines])
@@ -160,55 +208,51 @@ def _dense(lines: list[_Line]) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.max())
 
 
-def _without_asides(page: _Lines) -> list[_Line]:
+def _without_asides(page: _Lines, lines: list[_Line]) -> list[_Line]:
     """The lines outside marked elements. Of these, the ones around the
     largest part of the article's text are no asides, nor are parts whose
     first line repeats their id, like a section on related work."""
     first: dict[int, str] = {}
-    for line in page.lines:
-        for m in line.marks:
-            first.setdefault(m, line.text)
-    titled = {m for m, text in first.items() if page.marks[m] and page.marks[m] == " ".join(_words(text))}
-    lines = [line._replace(marks=tuple(m for m in line.marks if m not in titled)) for line in page.lines]
-    if not any(line.marks for line in lines):
+    for line in lines:
+        m = line.mark
+        while m and m not in first:
+            first[m] = line.text
+            m = page.mark_in[m]
+    asides = {m for m, text in first.items() if not page.marks[m] or page.marks[m] != " ".join(_words(text))}
+    aside = _innermost(asides, page.mark_in)
+    if not any(aside[line.mark] for line in lines):
         return lines
     dense = [line for line, is_dense in zip(lines, _dense(lines), strict=True) if is_dense]
-    in_articles = [line for line in dense if any(page.sections[n] in _ARTICLES for n in line.sections)]
+    in_articles = [line for line in dense if page.in_article[line.section]]
     # Each line counts for its innermost mark, so that many comments do not add up.
-    sizes: dict[tuple[int, ...], int] = {(): 0}
+    sizes = {0: 0}
     for line in in_articles or dense:
-        sizes[line.marks] = sizes.get(line.marks, 0) + len(line.text)
-    around = set(max(sizes, key=sizes.__getitem__))
-    return [line for line in lines if around.issuperset(line.marks)]
+        sizes[aside[line.mark]] = sizes.get(aside[line.mark], 0) + len(line.text)
+    around = _around(max(sizes, key=sizes.__getitem__), page.mark_in)
+    return [line for line in lines if aside[line.mark] in around]
 
 
 def _region(page: _Lines, lines: list[_Line]) -> int:
     """Number of the section that is the content region; 0 for the page."""
-    held: dict[int, int] = {}
-    total = 0
+    held = [0] * len(page.sections)
     for line, dense in zip(lines, _dense(lines), strict=True):
         if dense:
-            total += len(line.text)
-            for n in line.sections:
-                held[n] = held.get(n, 0) + len(line.text)
+            held[line.section] += len(line.text)
+    for n in range(len(held) - 1, 0, -1):
+        held[page.section_in[n]] += held[n]
     # Later numbers lie deeper, so the last one that holds enough is the smallest.
-    article = max((n for n, size in held.items() if page.sections[n] in _ARTICLES and size >= REGION_SHARE * total), default=0)
-    return article or max((n for n, size in held.items() if size == total), default=0)
+    article = max((n for n, size in enumerate(held) if page.sections[n] in _ARTICLES and size >= REGION_SHARE * held[0]), default=0)
+    return article or max(n for n, size in enumerate(held) if size == held[0])
 
 
-def _headings_beside(lines: list[_Line], region: int) -> set[int]:
+def _headings_beside(page: _Lines, lines: list[_Line], region: int, inside: list[int]) -> set[int]:
     """Places of the headings in the smallest section around the region that
     has any outside it; none if the region has its own title."""
-    inside = [line for line in lines if region in line.sections]
-    if any(line.heading == "h1" for line in inside):
+    if any(line.heading == "h1" for line in lines if inside[line.section]):
         return set()
-    outside = [(i, line) for i, line in enumerate(lines) if line.heading and region not in line.sections]
-    around = inside[0].sections[: inside[0].sections.index(region)]
-    for n in (*reversed(around), 0):
-        found = {i for i, line in outside if not n or n in line.sections}
-        if found:
-            return found
-    return set()
+    shared = _innermost(_around(region, page.section_in), page.section_in)
+    outside = {i: shared[line.section] for i, line in enumerate(lines) if line.heading and not inside[line.section]}
+    return {i for i, n in outside.items() if n == max(outside.values())}
 
 
 def main_text(html: str) -> str:
@@ -217,12 +261,19 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    lines = _without_asides(page)
+    apart = _innermost(page.headers | page.bare_forms, page.mark_in)
+    lines = _without_asides(page, [line for line in page.lines if not apart[line.mark]])
     if not lines:
         return ""
     region = _region(page, lines)
-    beside = _headings_beside(lines, region) if region else set()
-    return "\n".join(line.text for i, line in enumerate(lines) if not region or region in line.sections or i in beside)
+    if region:
+        inside = _innermost({region}, page.section_in)
+        beside = _headings_beside(page, lines, region, inside)
+        lines = [line for i, line in enumerate(lines) if inside[line.section] or i in beside]
+    titles = []
+    if not any(line.heading in ("h1", "h2") for line in lines[:1]):
+        titles = [line for line in page.lines if apart[line.mark] in page.headers and line.heading == "h1"]
+    return "\n".join(line.text for line in titles + lines)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
