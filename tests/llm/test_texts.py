@@ -8,6 +8,7 @@ import time
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from vaultline.llm import corpus_likeness as likeness
 from vaultline.llm import quality_discriminant as quality
@@ -166,3 +167,22 @@ def test_deep_nesting_takes_linear_time():
     started = time.process_time()
     text = main_text("".join(f'<div class="{"ad" if i % 2 else "part"}">line {i} of this page' for i in range(10_000)))
     assert text.startswith("line 0 of") and time.process_time() - started < 1
+
+
+def test_ordinary_names_and_paths_are_no_secrets(spark):
+    names = ["urlsafe_b64decode", "/usr/local/lib/python3", "TestFrozenUtf8_1", "getElementsByTagNameNS2", "com/example/issues/135487"]
+    keys = ["".join(random.Random(i).choices("".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)])), k=48)) for i in range(40)]
+    text = "\n".join(f"{names[i % 5]} {k}" for i, k in enumerate(keys * 5))  # made-up keys among ordinary names
+    found = secret_spans(spark.createDataFrame([(text, "kept")], "text string, known string")).first()
+    reported = Counter(text[s["start"] : s["end"]] for s in found["spans"] if s["kind"] == KINDS.index("random"))
+    assert found["known"] == "kept" and set(reported) <= set(keys) and len(reported) > 30
+
+
+def test_columns_with_the_names_of_results(spark):
+    rows = [(1, 0, "One talk.", 7, "a", 1.5), (1, 1, "> One talk.\nYes.", 7, "b", 2.5)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, text string, reply_to int, parts string, Depth double")
+    got = link_quotes(messages).orderBy("turn")
+    assert got.columns == ["conv_id", "turn", "parts", "text", "reply_to", "thread", "depth", "n_quotes", "n_linked"]
+    assert [(r["parts"], r["reply_to"], r["depth"]) for r in got.collect()] == [("a", None, 0), ("b", 0, 1)]
+    described = quality.with_statistics(spark.createDataFrame([("x", 3)], "text string, Score int"))
+    assert quality.score_quality(described, quality.fit_discriminant(described.withColumn("label", F.lit(1)))).columns == ["score"]

@@ -70,6 +70,14 @@ def running_total(
     )
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def map_texts(
     df: DataFrame,
     text: str,

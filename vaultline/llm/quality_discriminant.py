@@ -124,8 +124,9 @@ def fit_discriminant(labelled: DataFrame, pooled: float = POOLED, ridge: float =
 
 
 def score_quality(described: DataFrame, model: Discriminant) -> DataFrame:
-    """Replace ``statistics`` by ``score``: the probability of class 1."""
-    kept = [c for c in described.columns if c != "statistics"]
+    """Replace ``statistics`` by ``score``: the probability of class 1. An
+    older ``score`` is replaced too."""
+    kept = [c for c in described.columns if c.lower() not in ("statistics", "score")]
 
     def score(batches):
         for batch in batches:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from vaultline.llm.frames import map_texts
+from vaultline.llm.frames import map_texts, unused_name
 from vaultline.sources.storage import materialize
 
 _MARKS = re.compile(r"[ \t]*((?:>[ \t]?)+)")
@@ -61,11 +61,14 @@ def parse_message(text: str) -> tuple[str, list[dict]]:
     return "\n".join(own).strip("\n"), parts
 
 
+_ADDED = ("reply_to", "thread", "depth", "n_quotes", "n_linked")
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Add to each message what it answers, and take its quotes out.
 
     ``messages`` has ``conv_id``, ``turn`` (their order) and ``text``; other
-    columns stay. Adds ``reply_to`` (the turn it answers, NULL if it quotes
+    columns stay, unless they have the name of an added one. Adds ``reply_to`` (the turn it answers, NULL if it quotes
     nothing known), ``thread`` (the turn its thread starts with), ``depth``
     (answers between the two), ``n_quotes`` and ``n_linked`` (quoted
     sentences, and those found in earlier messages). Sorted by ``conv_id,
@@ -76,10 +79,12 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     NULL). Rows with equal ``conv_id`` and ``turn`` share their quotes' links.
     An empty table gives no rows.
     """
+    messages = messages.select(*[c for c in messages.columns if c.lower() not in _ADDED])
+    parts = unused_name(messages, "parts")
     parsed = materialize(
-        map_texts(messages, "text", parse_message, "text string, _parts array<struct<level:int,hash:long,length:int>>"), "parsed-messages"
+        map_texts(messages, "text", parse_message, f"text string, {parts} array<struct<level:int,hash:long,length:int>>"), "parsed-messages"
     )
-    sentences = parsed.select("conv_id", "turn", F.inline("_parts"))
+    sentences = parsed.select("conv_id", "turn", F.inline(parts))
     first = sentences.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("origin"))
     quoted = sentences.where("level > 0").groupBy("conv_id", "turn", "level", "hash").agg(F.sum("length").alias("length"), F.count("*").alias("n"))
     known = quoted.join(first, ["conv_id", "hash"], "left").withColumn("origin", F.when(F.col("origin") < F.col("turn"), F.col("origin")))
@@ -103,11 +108,11 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         if up.where("moved").isEmpty():
             break
         up = up.drop("moved")
-    found = links.join(up.drop("moved"), ["conv_id", "turn"], "left").select(
-        F.col("conv_id").alias("_c"), F.col("turn").alias("_t"), "reply_to", F.col("thread").alias("_thread"),
-        F.col("depth").alias("_depth"), "n_quotes", "n_linked")
-    joined = parsed.drop("_parts").join(found, parsed["conv_id"].eqNullSafe(F.col("_c")) & parsed["turn"].eqNullSafe(F.col("_t")), "left")
-    return joined.select(
-        *[c for c in parsed.columns if c != "_parts"], "reply_to", F.coalesce("_thread", "turn").alias("thread"),
-        F.coalesce("_depth", F.lit(0)).alias("depth"), F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"),
-        F.coalesce("n_linked", F.lit(0)).alias("n_linked"))
+    found = links.join(up.drop("moved"), ["conv_id", "turn"], "left")
+    same = parsed["conv_id"].eqNullSafe(found["conv_id"]) & parsed["turn"].eqNullSafe(found["turn"])
+    return parsed.join(found, same, "left").select(
+        *[parsed[c] for c in parsed.columns if c != parts],
+        found["reply_to"],
+        F.coalesce(found["thread"], parsed["turn"]).alias("thread"),
+        *[F.coalesce(found[c], F.lit(0)).alias(c) for c in ("depth", "n_quotes", "n_linked")],
+    )

@@ -4,9 +4,11 @@ Known forms are assignments to names such as ``password``, cloud access key
 ids, and long hexadecimal strings. Beyond those, every long token of letters
 and digits is tested for randomness in the smallest encoding that fits it:
 uniform use of the alphabet (chi-squared), runs above and below the middle,
-and serial correlation. Tokens for which the tests find structure are
-dismissed, at a false discovery rate set per length over the whole corpus,
-since short tokens give weaker evidence. The rest are reported.
+and serial correlation. Tokens for which these find structure are ordinary.
+For the others, a second runs test gives the chance that an ordinary name or
+path changes between words, capitals and digits as often. Tokens are reported
+by a false discovery rate on these chances, set per length over the whole
+corpus: of the reported ones, at most that share should be ordinary.
 """
 
 from __future__ import annotations
@@ -19,15 +21,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.llm.frames import map_texts
+from vaultline.llm.frames import map_texts, unused_name
 from vaultline.sources.storage import materialize
 
 #: Kinds of span, in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
 #: Random bits a token must be able to hold to be tested.
 LEAST_BITS = 90
-#: Share of the dismissed tokens that may be truly random.
+#: Share of the reported tokens that may be ordinary names or paths.
 FALSE_DISCOVERIES = 0.01
+#: Share of the truly random tokens that the three tests may take for ordinary.
+MISSED = 0.01
+#: Chance that a new word or number starts at a character of an ordinary token without a separator before it.
+WORD_STARTS = 0.1
 #: Steps of -log10(p) in which p-values are counted, up to 30.
 STEPS_PER_DECADE = 20
 
@@ -39,6 +45,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
 _PATH_PART = re.compile(r"[^/]{16,}")
 
+_WORD_START = re.compile(r"(?<=[a-z])[A-Z]|(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
+
 _DIGITS, _UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Alphabets of the encodings, smallest first.
 _ALPHABETS = [
@@ -89,6 +97,13 @@ def structure_p_value(token: str) -> float | None:
     return math.exp(-half) * (1 + half + half**2 / 2)  # Fisher's combination of three tests
 
 
+def ordinary_p_value(token: str) -> float:
+    """Chance that words and numbers start as often inside an ordinary token
+    of this length, a binomial tail."""
+    n, starts = len(token.rstrip("=")) - 1, len(_WORD_START.findall(token))
+    return min(1.0, sum(math.comb(n, k) * WORD_STARTS**k * (1 - WORD_STARTS) ** (n - k) for k in range(starts, n + 1)))
+
+
 def _tokens(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of every token. One that fits no encoding, such as a
     path with hyphens, is taken apart at its slashes."""
@@ -101,7 +116,8 @@ def _tokens(text: str) -> Iterator[tuple[int, int]]:
 
 def find_spans(text: str) -> tuple[list[dict], list[dict]]:
     """Known secrets ``(start, kind, end)`` and, outside them, tested tokens
-    ``(start, end, length, step)`` with ``step`` the binned -log10(p)."""
+    ``(start, end, length, step)`` with ``step`` the binned -log10 of the
+    chance that they are ordinary."""
     known = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     known += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     known += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
@@ -115,15 +131,16 @@ def find_spans(text: str) -> tuple[list[dict], list[dict]]:
         before = int(np.searchsorted(starts, end))
         if before and ends[before - 1] > start:
             continue
-        p = structure_p_value(text[start:end])
-        if p is not None:
+        random = structure_p_value(text[start:end])
+        if random is not None:
+            p = ordinary_p_value(text[start:end]) if random >= MISSED else 1.0
             step = min(int(-math.log10(max(p, 1e-30)) * STEPS_PER_DECADE), 30 * STEPS_PER_DECADE)
             tested.append({"start": start, "end": end, "length": (end - start).bit_length(), "step": step})
     return [{"start": s, "kind": k, "end": e} for s, k, e in known], tested
 
 
-def _dismissed_from(tested: DataFrame, rate: float) -> DataFrame:
-    """Per length class the lowest step whose tokens are dismissed, by the
+def _reported_from(tested: DataFrame, rate: float) -> DataFrame:
+    """Per length class the lowest step whose tokens are reported, by the
     Benjamini-Hochberg rule over all tested tokens."""
     steps = tested.groupBy("length", "step").agg(F.count("*").alias("n"))  # a fixed number of bins
     lower_p = Window.partitionBy("length").orderBy(F.desc("step"))
@@ -135,22 +152,23 @@ def _dismissed_from(tested: DataFrame, rate: float) -> DataFrame:
 def secret_spans(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
     """Replace ``text`` by ``spans``: secrets as ``(start, kind, end)`` in
     order, with code point offsets, exclusive ends, and ``kind`` an index
-    into ``KINDS``. Other columns stay.
+    into ``KINDS``. Other columns stay, except one named ``spans``.
 
     NULL and empty texts have none. Repeated rows each count in the rates;
     an empty table gives no rows.
     """
     span = "array<struct<start:int,kind:int,end:int>>"
+    known, tested = unused_name(docs, "known"), unused_name(docs, "tested")
     found = materialize(
-        map_texts(docs, "text", find_spans, f"known {span}, tested array<struct<start:int,end:int,length:int,step:int>>"), "secret-spans"
+        map_texts(docs, "text", find_spans, f"{known} {span}, {tested} array<struct<start:int,end:int,length:int,step:int>>"), "secret-spans"
     )
-    limits = {r["length"]: r["from_step"] for r in _dismissed_from(found.select(F.inline("tested")), rate).collect()}
-    limit = F.create_map(*[F.lit(x) for pair in {0: 0, **limits}.items() for x in pair])
+    limits = {r["length"]: r["from_step"] for r in _reported_from(found.select(F.inline(tested)), rate).collect()}
+    limit = F.create_map(*[F.lit(x) for pair in {0: 1 << 30, **limits}.items() for x in pair])
     random = F.transform(
-        F.filter("tested", lambda t: t["step"] < F.coalesce(F.try_element_at(limit, t["length"]), F.lit(1 << 30))),
+        F.filter(tested, lambda t: t["step"] >= F.coalesce(F.try_element_at(limit, t["length"]), F.lit(1 << 30))),
         lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), t["end"].alias("end")),
     )
-    return found.withColumn("spans", F.array_sort(F.concat("known", random))).drop("known", "tested")
+    return found.withColumn("spans", F.array_sort(F.concat(known, random))).drop(known, tested)
 
 
 def spans_text(spans: Column) -> Column:
