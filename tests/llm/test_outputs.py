@@ -32,7 +32,6 @@ def test_token_file_equals_the_tokenizer(spark, scratch):
     rows = [(len(texts) - i, t) for i, t in enumerate(texts)]
     write_token_blocks(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/t", jobs.default_tokenizer(), 0, ["doc_id"], block_ids=50)
     tokenizer = Tokenizer.from_file(jobs.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     start, want = 0, []
     for doc_id, text in sorted(rows):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]

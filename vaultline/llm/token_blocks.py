@@ -62,14 +62,15 @@ def _byte_letters() -> list[str]:
 
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer file, each distinct word
-    once. The ids are those of the tokenizer's ``encode`` for the whole text;
-    the strings of its special tokens count as plain text."""
+    once. The ids are those of the tokenizer's ``encode`` for the whole text,
+    in which the string of a special token stands for that token."""
 
     def __init__(self, tokenizer_path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         self.letters = dict(enumerate(_byte_letters()))
         self.known: dict[str, tuple[int, ...]] = {}
         self.after_space: dict[str, tuple[int, ...]] = {}
@@ -97,6 +98,8 @@ class WordEncoder:
             self.after_space.clear()
         if not text:
             return np.empty(0, np.uint32)
+        if self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         if _LOOSE.search(text):
             return np.array(self._pieces(text), np.uint32)
         first, *words = text.split(" ")
