@@ -36,7 +36,10 @@ TILE_TERMS = 4096
 
 _BILLION = 1_000_000_000
 _MARK = "\x00"
-_BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Largest vocabulary that CountVectorizer can hold.
+_PLACES = 2**31 - 1
+#: ASCII letters in lower case, other ASCII characters as blanks, bytes of all others as they are.
+_LETTERS = bytes(b if b > 0x7F else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256))
 
 
 def marked_terms(docs: DataFrame) -> DataFrame:
@@ -46,7 +49,9 @@ def marked_terms(docs: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, source, text = batch.columns
-            found = pc.split_pattern_regex(pc.ascii_lower(text), _BETWEEN)
+            valid, offsets, data = text.buffers()
+            letters = pa.py_buffer((data.to_pybytes() if data else b"").translate(_LETTERS))
+            found = pc.split_pattern(pa.Array.from_buffers(text.type, len(text), [valid, offsets, letters], offset=text.offset), " ")
             words, row = pc.list_flatten(found), pc.list_parent_indices(found)
             real = pc.not_equal(words, "")
             words, row = words.filter(real), row.filter(real)
@@ -72,14 +77,33 @@ def _distance(p: Column, q: Column) -> Column:
     return F.call_function("div", _whole(p - q) * _whole(p - q), _whole(q))
 
 
+def _group_sums(vectors: DataFrame) -> DataFrame:
+    """Sum the sparse vectors of every language and source, entry by entry:
+    first within each batch, then over all of them."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang, source, at, n = batch.columns
+            by_lang, by_source = pc.dictionary_encode(lang), pc.dictionary_encode(source)
+            group = by_lang.indices.to_numpy().astype(np.int64) * len(by_source.dictionary) + by_source.indices.to_numpy()
+            keys = group[pc.list_parent_indices(at).to_numpy()] * _PLACES + at.flatten().to_numpy()
+            keys, place = np.unique(keys, return_inverse=True)
+            sums = np.bincount(place, n.flatten().to_numpy(), len(keys)).astype(np.int64)
+            langs, sources = np.divmod(keys // _PLACES, max(len(by_source.dictionary), 1))
+            columns = [by_lang.dictionary.take(pa.array(langs)), by_source.dictionary.take(pa.array(sources)), pa.array(keys % _PLACES), pa.array(sums)]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "at", "n"])
+
+    parts = vectors.select("lang", "source", "v.indices", "v.values").mapInArrow(add, "lang string, source string, at long, n long")
+    return parts.groupBy("lang", "source", F.col("at").cast("int").alias("at")).agg(F.sum("n").alias("n"))
+
+
 def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """Occurrences of every kept term in every source that has it, as ``lang,
     source, at, n``, and the vocabulary, as ``at, lang, term``."""
     marked = marked_terms(docs)
-    fitted = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=2**31 - 1).fit(marked)
+    fitted = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=_PLACES).fit(marked)
     vectors = fitted.transform(marked).select("lang", "source", F.unwrap_udt("vector").alias("v"))
-    entries = vectors.select("lang", "source", F.inline(F.arrays_zip(F.col("v.indices").alias("at"), F.col("v.values").alias("n"))))
-    counts = materialize(entries.groupBy("lang", "source", "at").agg(F.sum("n").cast("long").alias("n")), "source-terms")
+    counts = materialize(_group_sums(vectors), "source-terms")
     path = new_run_dir(docs.sparkSession, "vocabulary")
     fitted.save(path)
     words = docs.sparkSession.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("at", "word"))
