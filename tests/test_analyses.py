@@ -74,3 +74,27 @@ def test_skill_chains_end_at_a_root_a_gap_or_a_cycle(spark):
         "lost": ("lost", 0, "missing_parent"), "under": ("lost", 1, "missing_parent"),
         "x": (None, None, "cycle"), "y": (None, None, "cycle"), "into": (None, None, "cycle"), "self": (None, None, "cycle"),
     }
+
+
+def test_interviews_count_once_for_every_skill_above(spark):
+    links = [("root", None), ("a", "root"), ("b", "a"), ("c", "b"), ("lost", "gone"), ("x", "y"), ("y", "x"), ("into", "x"), ("self", "self")]
+    versions = [(1, "c"), (2, "a"), (3, "b"), (3, "root"), (4, "x"), (5, "into"), (6, "gone"), (7, None), (8, "lost"), (9, "self")]
+    interviews = [(i, i % 10, "done" if i % 3 else None) for i in range(40)] + [(40, None, "done")]
+    frames = {
+        "dim_primary_skill": spark.createDataFrame(links, "id string, parent_id string"),
+        "dim_candidate": spark.createDataFrame(versions, "_offset long, primary_skill_id string"),
+        "fct_interview": spark.createDataFrame(interviews, "id long, candidate_offset long, feedback_provided_datetime string"),
+    }
+    parent, want = dict(links), {s: (set(), set(), set()) for s, _ in links}
+    for i, offset, done in interviews:
+        for skill in [s for o, s in versions if o == offset and s in parent]:
+            want[skill][0].add(i)
+            seen = set()
+            while skill in parent and skill not in seen:
+                seen.add(skill)
+                want[skill][1].add(i)
+                if done:
+                    want[skill][2].add(i)
+                skill = parent[skill]
+    out = A.skill_interview_rollup(SimpleNamespace(**{name: lambda df=df: df for name, df in frames.items()})).collect()
+    assert sorted(map(tuple, out)) == sorted((s, *map(len, sets)) for s, sets in want.items())

@@ -18,7 +18,7 @@ from vaultline.operators import quality as Q
 from vaultline.operators.temporal import point_in_time_join_sorted
 from vaultline.plans.recruiting import ENTITIES, Recruiting
 from vaultline.sources.mapping import mapping_table
-from vaultline.sources.storage import ensure_checkpoint_dir
+from vaultline.sources.storage import ensure_checkpoint_dir, materialize
 
 RAW_TABLES = ["candidates", "employees", "interviews", "job_functions", "skills"]
 
@@ -304,6 +304,47 @@ def skill_hierarchy_paths(r: Recruiting) -> DataFrame:
     )
 
 
+def _reachable(skills: DataFrame) -> DataFrame:
+    """``id, above``: every skill with itself and all that its parent links
+    lead to. Each round doubles the steps covered; a cycle adds its members
+    once, so the rounds end when no pair is new."""
+    own = skills.select("id", F.col("id").alias("above"))
+    parents = skills.join(skills.select(F.col("id").alias("parent_id")), "parent_id").select("id", F.col("parent_id").alias("above"))
+    now = materialize(own.unionAll(parents).distinct(), "skills-above")
+    known, pairs = 0, now.count()
+    while pairs > known:
+        further = now.select(F.col("id").alias("above"), F.col("above").alias("next"))
+        now = materialize(now.join(further, "above").select("id", F.col("next").alias("above")).distinct(), "skills-above")
+        known, pairs = pairs, now.count()
+    return now
+
+
+def skill_interview_rollup(r: Recruiting) -> DataFrame:
+    """Interviews of candidates with each skill, or with any skill below it.
+
+    An interview has the skills that its candidate's version names; a reused
+    offset can give it several. Interviews are counted by their set of skills
+    before these meet the hierarchy, so each counts once for every skill
+    above and the joins grow with the number of sets, not of interviews.
+    """
+    skills = materialize(r.dim_primary_skill().select("id", "parent_id").distinct(), "skills")
+    ids = skills.select("id").distinct()
+    named = r.dim_candidate().select(F.col("_offset").alias("candidate_offset"), F.col("primary_skill_id").alias("id"))
+    of_version = named.join(ids, "id").groupBy("candidate_offset").agg(F.sort_array(F.collect_set("id")).alias("skills"))
+    counted = r.fct_interview().groupBy("candidate_offset").agg(
+        F.count("*").alias("n"), F.count("feedback_provided_datetime").alias("completed"))
+    sets = counted.join(of_version, "candidate_offset").groupBy("skills").agg(F.sum("n").alias("n"), F.sum("completed").alias("completed"))
+    each = materialize(sets.withColumn("id", F.explode("skills")), "skill-sets")
+    direct = each.groupBy("id").agg(F.sum("n").alias("direct"))
+    above = each.join(_reachable(skills), "id").select("skills", "n", "completed", F.col("above").alias("id")).distinct()
+    total = above.groupBy("id").agg(F.sum("n").alias("total"), F.sum("completed").alias("completed"))
+    found = ids.join(direct, "id", "left").join(total, "id", "left")
+    return found.select(
+        F.col("id").alias("skill_id"),
+        *[F.coalesce(c, F.lit(0)).alias(f"{c}_interviews") for c in ("direct", "total", "completed")],
+    )
+
+
 # ----- raw batch reconciliation --------------------------------------------
 def batch_load_summary(r: Recruiting) -> DataFrame:
     """Rows, distinct keys and update-time span of every landed batch file."""

@@ -275,3 +275,16 @@ WHERE status NOT IN ('DRAFT', 'REQUESTED', 'SCHEDULED', 'IN_PROGRESS', 'PENDING_
 
 BATCH_DEFECTS_SQL = f"""
 SELECT table_name, file_name, defect, count(*) AS record_count FROM ({' UNION ALL '.join(_DEFECTS)}) GROUP BY ALL"""
+
+SKILL_INTERVIEW_ROLLUP_SQL = f"""
+WITH RECURSIVE s AS (SELECT DISTINCT id, parent_id FROM ({R.DIM_PRIMARY_SKILL_SQL})),
+above(id, up) AS (
+  SELECT id, id FROM s
+  UNION
+  SELECT a.id, s.parent_id FROM above a JOIN s ON s.id = a.up WHERE s.parent_id IN (SELECT id FROM s)
+),
+i AS (SELECT DISTINCT f.id, f.feedback_provided_datetime IS NOT NULL AS completed, c.primary_skill_id AS skill
+      FROM ({R.FCT_INTERVIEW_SQL}) f JOIN ({R.DIM_CANDIDATE_SQL}) c ON c._offset = f.candidate_offset)
+SELECT a.up AS skill_id, count(DISTINCT i.id) FILTER (WHERE a.id = a.up) AS direct_interviews,
+       count(DISTINCT i.id) AS total_interviews, count(DISTINCT i.id) FILTER (WHERE i.completed) AS completed_interviews
+FROM above a LEFT JOIN i ON i.skill = a.id GROUP BY a.up"""

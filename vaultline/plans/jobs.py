@@ -250,6 +250,10 @@ def skill_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.skill_hierarchy_paths(models(spark, source_dir))
 
 
+def skill_interview_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.skill_interview_rollup(models(spark, source_dir))
+
+
 def batch_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.batch_load_summary(models(spark, source_dir))
 
