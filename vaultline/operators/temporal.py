@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.functions.columns import open_end
+from vaultline.functions.columns import EPOCH_NTZ, micros_between, ntz_literal, open_end
 from vaultline.operators.ordered import Asc, ordered_scan
+from vaultline.sources.storage import materialize
 
 
 def point_in_time_join(
@@ -69,6 +70,38 @@ def milestones(
     return df.groupBy(*keys).agg(*extra, *aggs)
 
 
+def intersecting_pairs(intervals: DataFrame, *, key: str, row_id: str, start: str, end: str) -> DataFrame:
+    """Pairs of intervals ``[start, end)`` of one key that share an instant.
+
+    Returns the key and ``first`` and ``second``, structs of ``start, id,
+    end``; the first starts earlier or, at equal starts, has the smaller id.
+    Rows with a NULL anywhere and rows with equal ids form no pairs; an empty
+    interval meets those that it lies strictly inside.
+
+    Time is cut into blocks as wide as an interval is long (rounded up to a
+    power of two), so each interval lies in two blocks at most. A start is
+    looked up in its block of every width in use, and is compared only with
+    intervals about as long as the distance to them: one very long interval
+    does not meet all rows of its key.
+    """
+    row = F.struct(F.col(start).alias("start"), F.col(row_id).alias("id"), F.col(end).alias("end"))
+    begin, finish = (micros_between(ntz_literal(EPOCH_NTZ), c) for c in (start, end))
+    rows = intervals.select(F.col(key).alias("key"), row.alias("row"), begin.alias("begin"), (finish - 1).alias("last"))
+    rows = materialize(rows.withColumn("width", F.length(F.bin(F.greatest(F.col("last") - F.col("begin"), F.lit(0))))), "intervals")
+
+    def block(at: str) -> Column:
+        return F.call_function("shiftright", F.col(at), F.col("width"))
+
+    holders = rows.where("begin <= last").select(
+        "key", "width", F.explode(F.sequence(block("begin"), block("last"))).alias("block"), F.col("row").alias("first"))
+    widths = [r["width"] for r in holders.select("width").distinct().collect()]  # 64 at most
+    starts = rows.select("key", "begin", F.col("row").alias("second"), F.explode(F.array(*[F.lit(w) for w in widths]).cast("array<int>")).alias("width"))
+    pairs = holders.join(starts.select("key", "width", block("begin").alias("block"), "second"), ["key", "width", "block"])
+    earlier = F.struct("first.start", "first.id") < F.struct("second.start", "second.id")
+    met = earlier & (F.col("first.id") != F.col("second.id")) & (F.col("second.start") < F.col("first.end")) & (F.col("first.start") < F.col("second.end"))
+    return pairs.where(met).select(F.col("key").alias(key), "first", "second")
+
+
 def overlapping_pairs(
     history: DataFrame,
     *,
@@ -90,7 +123,8 @@ def overlapping_pairs(
     Pairs are only formed among suspects, found by one sorted pass per key
     (a version is a suspect when an earlier version ends after it starts or
     the next version starts before it ends), so a correct history with
-    millions of versions per key forms no pairs at all.
+    millions of versions per key forms no pairs at all. Suspects meet as in
+    ``intersecting_pairs``.
     """
     rows = history.where(F.col(start).isNotNull()).select(
         F.col(key).alias("_k"),
@@ -109,17 +143,9 @@ def overlapping_pairs(
     # later than b (so before a.end): both are flagged.
     suspect = (F.col("_prefix_max") > F.col("_s")) | (F.col("_next")["_s"] < F.col("_e"))
     sus = scanned.where(suspect).select("_k", "_off", "_s", "_e")
-    a = sus.alias("a")
-    b = sus.alias("b")
-    cond = (
-        (F.col("a._k") == F.col("b._k"))
-        & (F.col("a._off") != F.col("b._off"))
-        & (F.col("a._s") < F.col("b._e"))
-        & (F.col("a._e") > F.col("b._s"))
-    )
-    return a.join(b, cond, "inner").select(
-        F.col("a._k").alias(key), F.col("a._off").alias("offset_a"), F.col("b._off").alias("offset_b")
-    )
+    pairs = intersecting_pairs(sus, key="_k", row_id="_off", start="_s", end="_e")
+    both = F.array(*[F.struct(F.col(f"{a}.id").alias("offset_a"), F.col(f"{b}.id").alias("offset_b")) for a, b in (("first", "second"), ("second", "first"))])
+    return pairs.select(F.col("_k").alias(key), F.inline(both))
 
 
 def point_in_time_join_sorted(

@@ -288,3 +288,55 @@ i AS (SELECT DISTINCT f.id, f.feedback_provided_datetime IS NOT NULL AS complete
 SELECT a.up AS skill_id, count(DISTINCT i.id) FILTER (WHERE a.id = a.up) AS direct_interviews,
        count(DISTINCT i.id) AS total_interviews, count(DISTINCT i.id) FILTER (WHERE i.completed) AS completed_interviews
 FROM above a LEFT JOIN i ON i.skill = a.id GROUP BY a.up"""
+
+_FIRST_RECORD = """
+SELECT id, candidate_id, interviewer_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY CAST(_updated_micros AS BIGINT) NULLS LAST, TRY_CAST(_offset AS DECIMAL(38,0)) NULLS FIRST,
+      _file NULLS FIRST) AS rn FROM interviews WHERE id IS NOT NULL) x WHERE rn = 1"""
+
+INTERVIEWER_DOUBLE_BOOKINGS_SQL = f"""
+WITH i AS (SELECT f.id, k.interviewer_id, f.started_datetime AS s, f.finished_datetime AS e
+           FROM ({R.FCT_INTERVIEW_SQL}) f JOIN ({_FIRST_RECORD}) k ON k.id = f.id WHERE f.started_datetime < f.finished_datetime)
+SELECT a.interviewer_id, a.id AS first_id, b.id AS second_id, b.s AS overlap_from, least(a.e, b.e) AS overlap_to
+FROM i a JOIN i b ON a.interviewer_id = b.interviewer_id AND (a.s < b.s OR (a.s = b.s AND a.id < b.id)) AND b.s < a.e"""
+
+INTERVIEW_TO_STAFFING_SQL = f"""
+WITH h AS (SELECT *, lag(staffing_status) OVER (PARTITION BY candidate_id
+             ORDER BY row_valid_from NULLS LAST, TRY_CAST("offset" AS DECIMAL(38,0)) NULLS FIRST) AS status_before
+           FROM ({R.STG_CANDIDATES_HISTORICAL_SQL}) x)
+SELECT f.id, k.candidate_id, f.feedback_provided_datetime AS completed_at,
+  (SELECT max(h.staffing_status) FROM h WHERE h.candidate_id = k.candidate_id AND h.row_valid_from <= f.feedback_provided_datetime
+     AND (h.row_valid_to IS NULL OR f.feedback_provided_datetime < h.row_valid_to)) AS status_at_completion,
+  (SELECT min(h.row_valid_from) FROM h WHERE h.candidate_id = k.candidate_id AND h.row_valid_from > f.feedback_provided_datetime
+     AND h.staffing_status = 'Staffed' AND h.status_before IS DISTINCT FROM 'Staffed') AS staffed_at
+FROM ({R.FCT_INTERVIEW_SQL}) f JOIN ({_FIRST_RECORD}) k ON k.id = f.id WHERE f.feedback_provided_datetime IS NOT NULL"""
+
+_LAST_TIMES = ", ".join(
+    f"max(CASE WHEN upper(status) = '{status}' THEN {_TS.format('_updated_micros')} END) AS {name}"
+    for status, name in (("IN_PROGRESS", "started"), ("PENDING_FEEDBACK", "finished"), ("COMPLETED", "completed"), ("CANCELLED", "cancelled"))
+)
+
+INTERVIEW_FIGURES_BY_LOAD_SQL = f"""
+WITH loads AS (SELECT DISTINCT CAST({_LOAD} AS DATE) AS load_date FROM interviews),
+f AS (SELECT l.load_date, i.id, min({_TS.format('_created_micros')}) AS created, {_LAST_TIMES}
+      FROM loads l JOIN interviews i ON CAST({_LOAD} AS DATE) <= l.load_date WHERE i.id IS NOT NULL GROUP BY l.load_date, i.id)
+SELECT load_date, CAST(date_trunc('month', created) AS DATE) AS month, count(*) AS interviews, count(completed) AS completed,
+       count(cancelled) AS cancelled, avg(date_diff('minute', started, finished)) AS mean_interview_duration,
+       avg(date_diff('minute', finished, completed)) AS mean_feedback_delay
+FROM f GROUP BY ALL"""
+
+_CELLS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, CAST({_LOAD} AS DATE) AS load_date, c.column_name, c.value
+FROM {table} t, LATERAL (SELECT unnest(json_keys(to_json(t))) AS column_name, unnest(json_extract_string(to_json(t), '$.*')) AS value) c
+WHERE c.column_name <> '_file'"""
+    for table, _ in _KEYS
+)
+
+COLUMN_PROFILE_BY_BATCH_SQL = f"""
+WITH cells AS ({_CELLS}),
+seen AS (SELECT table_name, column_name, value, min(load_date) AS first_date FROM cells GROUP BY ALL)
+SELECT c.table_name, c.load_date, c.column_name, count(*) AS row_count, count(*) - count(c.value) AS null_count,
+       count(DISTINCT c.value) AS distinct_count, count(DISTINCT c.value) FILTER (WHERE s.first_date = c.load_date) AS new_count,
+       min(length(c.value)) AS min_length, max(length(c.value)) AS max_length
+FROM cells c LEFT JOIN seen s ON s.table_name = c.table_name AND s.column_name = c.column_name AND s.value = c.value
+GROUP BY c.table_name, c.load_date, c.column_name"""

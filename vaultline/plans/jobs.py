@@ -17,6 +17,7 @@ from vaultline.plans import analytics as A
 from vaultline.plans import checks as C
 from vaultline.plans import loads as L
 from vaultline.plans import published, refresh
+from vaultline.plans import schedule_analyses as I
 from vaultline.plans import snapshots as S
 from vaultline.plans.recruiting import ENTITIES, Recruiting
 from vaultline.plans.refresh import landed_rows
@@ -294,6 +295,22 @@ def interview_time_to_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.interview_time_to_fill(models(spark, source_dir))
 
 
+def interviewer_double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.interviewer_double_bookings(models(spark, source_dir))
+
+
+def interview_to_staffing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.interview_to_staffing(models(spark, source_dir))
+
+
+def interview_figures_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.interview_figures_by_load(models(spark, source_dir))
+
+
+def column_profile_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.column_profile_by_batch(models(spark, source_dir))
+
+
 # ----- loads and snapshots ---------------------------------------------------
 def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return TableSource(spark, source_dir).table(LANDING_TABLE)
