@@ -39,7 +39,7 @@ BLOCK_IDS = 1 << 20
 #: Set bits of ``high`` between two marks.
 MARK_EVERY = 64
 #: Distinct words whose ids a task remembers before it starts afresh.
-WORD_CACHE = 1_000_000
+WORD_CACHE = 500_000
 
 #: No token spans these places: before a space between two words, and between
 #: a letter and a symbol. The pieces of a text cut there have its ids.
@@ -81,21 +81,30 @@ class WordEncoder:
             ids = tuple([t.id for t in self.tokenizer.model.tokenize(letters)])
         else:
             ids = tuple(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        self.known[piece] = ids
+        return ids
+
+    def _new_piece(self, piece: str) -> tuple[int, ...]:
+        ids = self.known[piece] = self._piece(piece)
         return ids
 
     def _pieces(self, text: str) -> tuple[int, ...]:
-        known, new = self.known.get, self._piece
+        known, new = self.known.get, self._new_piece
         return tuple(chain.from_iterable([known(p) or new(p) for p in _CUT.split(text)]))
 
     def _word(self, word: str) -> tuple[int, ...]:
-        ids = self.after_space[word] = self._pieces(f" {word}")
+        spaced = f" {word}"
+        # A word of one piece is remembered here alone.
+        ids = self.after_space[word] = self._pieces(spaced) if _CUT.search(spaced) else self._piece(spaced)
         return ids
 
+    def forget(self) -> None:
+        """Release the memory that the words take."""
+        self.known.clear()
+        self.after_space.clear()
+
     def encode(self, text: str) -> np.ndarray:
         if len(self.known) + len(self.after_space) > WORD_CACHE:
-            self.known.clear()
-            self.after_space.clear()
+            self.forget()
         if not text:
             return np.empty(0, np.uint32)
         if self.special.search(text):
@@ -109,7 +118,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_path: str) -> WordEncoder:
-    """The process's encoder; a reused Python worker keeps its words."""
+    """The process's encoder; a reused Python worker loads the file once."""
     return WordEncoder(tokenizer_path)
 
 
@@ -182,6 +191,7 @@ def write_token_blocks(
                 if held >= block_ids:
                     yield block()
                     ids, doc_ids, held, place = [], [], 0, place + 1
+        encoder.forget()
         if ids:
             yield block()
 
