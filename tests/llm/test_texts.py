@@ -130,6 +130,13 @@ def test_a_random_key_in_a_hyphenated_path_is_found(spark):
     assert [(KINDS[s["kind"]], text[s["start"] : s["end"]]) for s in found] == [("random", key)]
 
 
+def test_known_secrets_beside_a_very_long_random_token(spark):
+    blob = "".join(random.Random(1).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=5000))
+    text = f"{blob}== token: abc123"  # made up for the test
+    found = secret_spans(spark.createDataFrame([(text,)], "text string")).first()["spans"]
+    assert [(KINDS[s["kind"]], s["start"], s["end"]) for s in found] == [("random", 0, 5002), ("assign", 5003, 5016)]
+
+
 def test_quotes_become_reply_order(spark):
     rows = [
         (1, 0, "Shall we meet? Monday is fine.", "a"),
