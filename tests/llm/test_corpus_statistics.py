@@ -6,10 +6,12 @@ All texts are made up for the tests.
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vaultline.llm import phrase_mining
 from vaultline.llm.license_notices import NAMES, find_notices, labels_text, license_notices
@@ -81,6 +83,26 @@ def test_trie_counts_phrases_of_all_texts():
     trie = PhraseTrie.of(phrases)
     counts = Counter(tuple(text[i : i + k].tolist()) for k in range(2, 6) for i in range(len(text) - k + 1))
     assert trie.count(text)[trie.ends].tolist() == [counts[tuple(w for w in p if w)] for p in phrases.tolist()]
+    assert trie.spell(trie.ends).tolist() == phrases.tolist()
+
+
+def test_trie_with_very_many_first_words_is_built_in_little_memory():
+    phrases = np.zeros((20_000, 5), np.uint64)
+    phrases[:, 0], phrases[:, 1] = np.arange(1, 20_001), 7
+    tracemalloc.start()
+    trie = PhraseTrie.of(phrases)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6 and trie.spell(trie.ends).tolist() == phrases.tolist()
+
+
+def test_phrase_counts_stay_off_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    codes = np.tile(np.arange(1, 6, dtype=np.uint64), 50)
+    coded = spark.range(4).select(F.lit(codes.tobytes()).alias("codes"))
+    phrases = spark.range(1).select(*[F.lit(i + 1).cast("long").alias(f"w{i}") for i in range(5)])
+    counted = phrase_mining.count_phrases(coded, phrases).collect()
+    assert sorted(tuple(r) for r in counted) == [(1, 2, *[w if w <= k else 0 for w in (3, 4, 5)], 200) for k in (2, 3, 4, 5)]
 
 
 def _divergence(rows, least, best):
