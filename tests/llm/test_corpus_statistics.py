@@ -10,13 +10,14 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from vaultline.llm import phrase_mining
 from vaultline.llm.license_notices import NAMES, find_notices, labels_text, license_notices
 from vaultline.llm.phrase_mining import PhraseTrie, mine_phrases
-from vaultline.llm.source_divergence import source_divergence
+from vaultline.llm.source_divergence import _pieces, source_divergence
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 DOCS = "doc_id long, text string, lang string, source string, n long, word string, phrase string"
@@ -139,6 +140,15 @@ def test_divergence_equals_brute_force(spark, monkeypatch, tile):
     assert sorted(map(tuple, source_divergence(_docs(spark, rows), 3, 4).collect())) == _divergence(rows, 3, 4)
 
 
+def test_terms_are_counted_in_pieces_of_bounded_text(monkeypatch):
+    monkeypatch.setattr("vaultline.llm.source_divergence.PIECE_BYTES", 100)
+    texts = ["a" * n for n in (30, 60, 0, 20, 250, 5, 1, 0)]
+    batch = pa.RecordBatch.from_pydict({"text": texts}).slice(1)
+    pieces = [piece.column("text").to_pylist() for piece in _pieces(batch)]
+    assert [t for piece in pieces for t in piece] == texts[1:]
+    assert len(pieces) > 1 and all(sum(map(len, piece[1:])) <= 100 for piece in pieces)
+
+
 def test_divergence_of_an_empty_table(spark):
     assert source_divergence(_docs(spark, [])).count() == 0
 
