@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.columns import from_epoch_micros, load_time_of_file, micros_between, units_between
 from vaultline.operators.history import as_of, first_per_key, text_order, with_previous
+from vaultline.operators.key_filter import split_repeated
 from vaultline.operators.quality import union_all
 from vaultline.operators import quality as Q
 from vaultline.operators.temporal import point_in_time_join_sorted
@@ -423,7 +424,8 @@ def dedup_by_offset(r: Recruiting) -> DataFrame:
         F.col("_file").desc_nulls_last(),
         *text_order(others, descending=True),
     ]
-    return first_per_key(raw, "_offset", order).select(*raw.columns)
+    single, repeated = split_repeated(raw, "_offset")
+    return single.unionByName(first_per_key(repeated, "_offset", order)).select(*raw.columns)
 
 
 def staging_column_mapping(r: Recruiting) -> DataFrame:
