@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vaultline.functions.columns import from_epoch_micros, offset_number
 from vaultline.operators import quality as Q
 from vaultline.operators.history import with_previous
+from vaultline.operators.key_filter import probably_among
 from vaultline.operators.temporal import overlapping_pairs
 from vaultline.plans.recruiting import ENTITIES, Recruiting
 from vaultline.sources.mapping import MAPPING_COLUMNS
@@ -333,7 +334,8 @@ def check_duplicate_offsets(r: Recruiting) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("record_count"))
             .where(F.col("record_count") > 1)
         )
-        rows = raw.select("_offset", content.alias("content")).join(repeated, F.col("_offset").eqNullSafe(F.col("offset")))
+        rows = probably_among(raw, "_offset", repeated.select("offset"))
+        rows = rows.select("_offset", content.alias("content")).join(repeated, F.col("_offset").eqNullSafe(F.col("offset")))
         out = rows.groupBy("offset", "record_count").agg(F.count_distinct("content").alias("variants"))
         frames.append(out.select(F.lit(t).alias("table_name"), "offset", "record_count", "variants"))
     return Q.union_all(frames)
