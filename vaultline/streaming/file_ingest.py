@@ -12,9 +12,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vaultline.sources.landing import ingest_lines, text_to_lines
+from vaultline.sources.landing import ingest_lines, number_lines, pieces_of_text
 
 
 def ingest_new_files(
@@ -31,13 +30,13 @@ def ingest_new_files(
     micro-batches of ``max_files_per_trigger`` files) and waits for it.
     """
     root_name = os.path.basename(landing_root.rstrip("/"))
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(f"{landing_root.rstrip('/')}/*/*").select(F.col("_metadata.file_path").alias("path"), "value")
+    files = pieces_of_text(reader, f"{landing_root.rstrip('/')}/*/*")
 
     def load_batch(batch: DataFrame, _: int) -> None:
-        ingest_lines(spark, text_to_lines(batch), raw_root, quarantine_root, root_name)
+        ingest_lines(spark, number_lines(batch), raw_root, quarantine_root, root_name)
 
     query = (
         files.writeStream.foreachBatch(load_batch)
