@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -95,3 +96,10 @@ def test_with_validity_on_hot_key_equals_plain(spark):
     plain = with_validity(typed, "candidate_id", order, hot_key_rows=10**9).select("offset", "row_valid_to")
     split = with_validity(typed, "candidate_id", order, hot_key_rows=5).select("offset", "row_valid_to")
     assert sorted(plain.collect()) == sorted(split.collect())
+
+
+def test_versions_carry_each_text_once_through_the_shuffle(spark):
+    history = models(spark, candidates=[candidate(1, "c1", "2024-01-01 00:00:00")]).history("candidates")
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    # Only the offset's number is computed for the sort; all other terms are columns of the row.
+    assert len(set(re.findall(r"AS (_w\d+)#", plan))) == 1

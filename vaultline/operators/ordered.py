@@ -25,6 +25,7 @@ the bucketed path is exact for any key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -110,21 +111,26 @@ def ordered_scan(
     ts = F.col(time_col)
     b = df.join(F.broadcast(hot), on=key, how="left").withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
     b = b.withColumn("_bucket", F.when(F.col("_hot"), _hour_bucket(ts)).otherwise(F.lit(0)))
-    b = b.withColumn("_cur", F.struct(*[F.col(c) for c in carry]))
 
     w = Window.partitionBy(key, "_bucket").orderBy(*sort_columns(order))
+
+    def beside(shifted: Callable[..., Column]) -> Column:
+        # Built after the window, so that rows do not carry these values twice through the shuffle.
+        return F.when(shifted(F.lit(True)).over(w), F.struct(*[shifted(c).over(w).alias(c) for c in carry]))
+
     x = b
     if next_row:
-        x = x.withColumn("_next", F.lead("_cur").over(w)).withColumn("_last", F.col("_next").isNull())
+        x = x.withColumn("_next", beside(F.lead)).withColumn("_last", F.col("_next").isNull())
     if prev_row:
-        x = x.withColumn("_prev", F.lag("_cur").over(w)).withColumn("_first", F.col("_prev").isNull())
+        x = x.withColumn("_prev", beside(F.lag)).withColumn("_first", F.col("_prev").isNull())
     if prefix_max:
         x = x.withColumn("_prefix_max", F.max(prefix_max).over(w.rowsBetween(Window.unboundedPreceding, -1)))
 
     # Edges of the buckets of hot keys: one aggregate over hot rows only,
     # combined map-side, so its shuffle carries one row per bucket and task.
     okey = order_key(order)
-    aggs = [F.min_by("_cur", okey).alias("_bfirst"), F.max_by("_cur", okey).alias("_blast")]
+    row = F.struct(*carry)
+    aggs = [F.min_by(row, okey).alias("_bfirst"), F.max_by(row, okey).alias("_blast")]
     if prefix_max:
         aggs.append(F.max(prefix_max).alias("_bmax"))
     edges = b.where(F.col("_hot")).groupBy(key, "_bucket").agg(*aggs)
@@ -146,5 +152,5 @@ def ordered_scan(
         x = x.withColumn("_prev", F.when(F.col("_first"), F.col("_bprev")).otherwise(F.col("_prev")))
     if prefix_max:
         x = x.withColumn("_prefix_max", F.greatest(F.col("_prefix_max"), F.col("_bprefix")))
-    drop = ["_hot", "_bucket", "_cur", *fix_cols] + (["_last"] if next_row else []) + (["_first"] if prev_row else [])
+    drop = ["_hot", "_bucket", *fix_cols] + (["_last"] if next_row else []) + (["_first"] if prev_row else [])
     return x.drop(*drop)

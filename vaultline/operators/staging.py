@@ -45,16 +45,16 @@ def apply_mapping(
     return raw.select(*cols, *[F.col(k) for k in keep])
 
 
-def version_order(mappings: list[ColumnMapping], time_col: str, offset_col: str, file_col: str | None) -> list[Asc]:
+def version_order(texts: list[str], time_col: str, offset_col: str, file_col: str | None) -> list[Asc]:
     """Total order of versions: time (NULL last), offset as a number, file,
-    then every mapped value as raw text (NULL first)."""
+    then ``texts``, the columns with every mapped value's raw text (NULL first).
+
+    These are plain columns: a window would compute any other term before its
+    shuffle and carry it there beside the column."""
     order = [Asc(F.col(time_col), nulls_last=True), Asc(offset_number(F.col(offset_col)))]
     if file_col:
         order.append(Asc(F.col(file_col)))
-    for m in mappings:
-        name = m.target_column if _is_text(m.data_type) else f"_raw_{m.target_column}"
-        order.append(Asc(F.col(name).cast("string")))
-    return order
+    return order + [Asc(F.col(c)) for c in texts]
 
 
 def stage(
@@ -77,10 +77,12 @@ def stage(
     keep = [file_col] if file_col and file_col in present else []
     # The raw text of non-text columns travels beside the typed value; it
     # only breaks ordering ties and is dropped after the window.
-    raw_texts = [m for m in used if not _is_text(m.data_type)]
+    types = dict(raw.dtypes)
+    raw_texts = [m for m in used if not _is_text(m.data_type) or types[m.raw_column] != "string"]
     typed = raw.where(F.col(source_key).isNotNull()).select(
         *[cast_as(F.col(m.raw_column), m.data_type, strict).alias(m.target_column) for m in used],
         *[F.col(k) for k in keep],
-        *[F.col(m.raw_column).alias(f"_raw_{m.target_column}") for m in raw_texts],
+        *[F.col(m.raw_column).cast("string").alias(f"_raw_{m.target_column}") for m in raw_texts],
     )
-    return typed, version_order(used, time_col, offset_col, file_col if keep else None)
+    texts = [f"_raw_{m.target_column}" if m in raw_texts else m.target_column for m in used]
+    return typed, version_order(texts, time_col, offset_col, file_col if keep else None)
