@@ -194,16 +194,22 @@ class Recruiting:
         """Per interview: first record's attributes and keys, least creation
         time and the last time of each status, in one aggregate over the log."""
         iv, order = self.staged("interviews")
-        attributes = F.struct(
+        attributes = [
             "candidate_type", "status", "location", "logged", "media_available", "run_type",
-            "interview_type", "media_status", "invite_answer_status", "candidate_id", "interviewer_id",
-            F.col("created_at").alias("first_created_at"),
-        )
+            "interview_type", "media_status", "invite_answer_status", "candidate_id", "interviewer_id", "created_at",
+        ]
+        # The order ends with the text of every mapped column, so the least order key holds the first record's texts.
+        columns = self.columns("interviews")
+        texts = dict(zip(columns, range(len(order) - len(columns), len(order)), strict=True))
+        typed = [c for c in attributes if dict(iv.dtypes)[c] != "string"]
+        record = F.struct(order_key(order).alias("order"), *typed)
         summary = milestones(
             iv, "interview_id", "status", "updated_at", MILESTONES,
-            extra=[F.min_by(attributes, order_key(order)).alias("first"), F.min("created_at").alias("created_datetime")],
+            extra=[F.min(record).alias("first"), F.min("created_at").alias("created_datetime")],
         )
-        return summary.select("interview_id", "first.*", "created_datetime", *[out for _, out in MILESTONES])
+        first = [F.col(f"first.{c}" if c in typed else f"first.order.k{2 * texts[c] + 1}").alias(c) for c in attributes]
+        return summary.select("interview_id", *first, "created_datetime", *[out for _, out in MILESTONES]).withColumnRenamed(
+            "created_at", "first_created_at")
 
     def fact_with_keys(self) -> DataFrame:
         """The fact's rows before the final projection, keeping the first
